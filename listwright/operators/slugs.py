@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.session import checkpoint_root
+from listwright.session import checkpoint_root, ship_package
 
 MAX_LEN = 30
 CUT_LEN = 28
@@ -122,6 +122,7 @@ def assign_slugs(new: DataFrame, taken: DataFrame, id_col: str, base_col: str,
                       F.col(base_col).alias("base"), F.col(order_col).alias("_ord"))
     taken_d = taken.select("slug").filter(F.col("slug").isNotNull()).distinct()
     checkpoint_root(new.sparkSession)
+    ship_package(new.sparkSession)
     for level in _KEY_LEVELS:
         out = _assign_at_level(rows, taken_d, level).checkpoint(eager=True)
         escaped = out.filter("escaped").limit(1).count() > 0
