@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     # HTML rows are large; keep Arrow batches to pandas small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
