@@ -183,3 +183,46 @@ UNION ALL
 SELECT sid, 'deleted_ids', gk, NULL, string_agg(CAST(id AS VARCHAR), ',' ORDER BY id)
 FROM del GROUP BY sid, gk
 """
+
+
+# ------------------------------------------------------------- review sheet
+
+def merge_review_sheet(companies: DataFrame, decisions: DataFrame) -> DataFrame:
+    """What a person decides before a merge: for every duplicate group (not
+    skipped) and every column whose members differ, one row per member with
+    its value as text, whether it is the survivor, and the choice already
+    recorded for that column (NULL when none is usable yet). Filling the
+    decision table from this sheet and running ``merge_companies`` applies
+    the merge."""
+    cols = _mergeable(companies)
+    keyed = companies.filter(F.col(KEY).isNotNull() & (F.col(KEY) != ""))
+    groups = (keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_sid"))
+              .filter(F.col("_n") >= 2))
+    skipped = (decisions.filter(F.col("skip") == F.lit(True))
+               .select(F.col("group_key").alias(KEY)).distinct())
+    merged = groups.join(skipped, KEY, "left_anti").select(KEY, "_sid")
+    members = keyed.join(merged, KEY, "inner")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col(c).cast("string").alias("value")) for c in cols])
+    long = members.select(F.col(KEY).alias("group_key"), "id", "_sid",
+                          F.explode(cells).alias("cell")) \
+        .select("group_key", "id", "_sid", "cell.column_name", "cell.value")
+    marker = F.coalesce(F.col("value"), F.lit("\u0000NULL"))
+    differing = (long.groupBy("group_key", "column_name")
+                 .agg(F.count_distinct(marker).alias("_nv")).filter(F.col("_nv") > 1)
+                 .select("group_key", "column_name"))
+    member_ids = keyed.select(F.col("id").alias("choice_id"), F.col(KEY).alias("group_key"))
+    usable = (decisions.filter(~F.coalesce(F.col("skip"), F.lit(False))
+                               & F.col("choice_id").isNotNull())
+              .join(member_ids, ["choice_id", "group_key"], "left_semi")
+              .groupBy("group_key", "column_name")
+              .agg(F.min("choice_id").alias("decided_choice")))
+    return (long.join(differing, ["group_key", "column_name"], "inner")
+            .join(usable, ["group_key", "column_name"], "left")
+            .select("group_key", "column_name", "id", "value",
+                    (F.col("id") == F.col("_sid")).alias("is_survivor"), "decided_choice"))
+
+
+def run_interactive_merge_review(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_review_sheet(read_table(spark, folder, "companies"),
+                              read_table(spark, folder, "merge_decisions"))
