@@ -37,6 +37,10 @@ def _mergeable(companies: DataFrame) -> list[str]:
     return [c for c in companies.columns if c not in IMMUTABLE]
 
 
+def _q(c: str) -> str:
+    return f"`{c}`"
+
+
 def merge_companies(companies: DataFrame, decisions: DataFrame) -> MergeResult:
     cols = _mergeable(companies)
     keyed = companies.filter(F.col(KEY).isNotNull() & (F.col(KEY) != ""))
@@ -57,61 +61,47 @@ def merge_companies(companies: DataFrame, decisions: DataFrame) -> MergeResult:
               .join(merged.select(KEY), KEY, "left_semi")
               .groupBy(F.col(KEY).alias("_pkey"), "column_name")
               .agg(F.min("choice_id").alias("choice_id")))
-    # the chosen member's value for its column, pivoted to one row per group
+    # the chosen member's value for its column, pivoted to one row per group;
+    # expressions are SQL strings so building the plan stays cheap
     chosen = usable.join(companies.select(F.col("id").alias("choice_id"), *cols),
                          "choice_id", "inner")
     picks = chosen.groupBy("_pkey").agg(*[
-        F.max(F.when(F.col("column_name") == c, F.struct(F.col(c).alias("v"))))
+        F.expr(f"max(CASE WHEN column_name = '{c}' THEN named_struct('v', {_q(c)}) END)")
         .alias(f"_d_{c}") for c in cols])
 
-    flagged = (companies.join(merged.withColumnRenamed(KEY, "_gkey"),
-                              companies[KEY] == F.col("_gkey"), "left"))
-    in_group = F.col("_sid").isNotNull()
-    survivor = in_group & (F.col("id") == F.col("_sid"))
-    kept = flagged.filter(~in_group | survivor)
-    deleted = flagged.filter(in_group & ~survivor).select(
-        F.col("_gkey").alias("group_key"), "id", "logo", "_sid")
-
-    with_picks = kept.join(picks,
-                           F.col("_gkey") == F.col("_pkey"), "left")
-    new_cols = []
-    for c in companies.columns:
-        if c in cols:
-            new_cols.append(F.when(F.col(f"_d_{c}").isNotNull(), F.col(f"_d_{c}.v"))
-                            .otherwise(F.col(c)).cast(companies.schema[c].dataType).alias(c))
-        else:
-            new_cols.append(F.col(c))
-    audit_src = with_picks.filter(F.col("_gkey").isNotNull()).select(
-        F.col("id"), F.col("_gkey").alias("group_key"),
-        *[F.col(c).alias(f"_old_{c}") for c in cols],
-        *[F.when(F.col(f"_d_{c}").isNotNull(), F.col(f"_d_{c}.v")).otherwise(F.col(c))
-          .alias(f"_new_{c}") for c in cols])
-    table = with_picks.select(*new_cols)
-
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"_old_{c}").cast("string").alias("old"),
-                 F.col(f"_new_{c}").cast("string").alias("new"),
-                 (~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))).alias("chg"))
-        for c in cols])
-    value_changes = (audit_src.select("id", "group_key", F.explode(entries).alias("e"))
-                     .filter("e.chg")
-                     .select("id", "e.column", "group_key", "e.old", "e.new"))
-    kept_logo = audit_src.select(F.col("group_key"), F.col("_new_logo").alias("_kept_logo"))
+    flagged = companies.join(merged.withColumnRenamed(KEY, "_gkey"),
+                             companies[KEY] == F.col("_gkey"), "left")
+    kept = flagged.filter("_sid IS NULL OR id = _sid")
+    deleted = flagged.filter("_sid IS NOT NULL AND id <> _sid").selectExpr(
+        "_gkey AS group_key", "id", "logo", "_sid")
+    with_picks = kept.join(picks, F.col("_gkey") == F.col("_pkey"), "left")
+
+    def new_value(c: str) -> str:
+        t = companies.schema[c].dataType.simpleString()
+        return f"CAST(CASE WHEN _d_{c} IS NOT NULL THEN _d_{c}.v ELSE {_q(c)} END AS {t})"
+
+    table = with_picks.selectExpr(*[
+        f"{new_value(c)} AS {_q(c)}" if c in cols else _q(c) for c in companies.columns])
+    audit_src = with_picks.filter("_gkey IS NOT NULL").selectExpr(
+        "id", "_gkey AS group_key", f"{new_value('logo')} AS _kept_logo",
+        "inline(array(" + ", ".join(
+            f"named_struct('column', '{c}', 'old', CAST({_q(c)} AS STRING), "
+            f"'new', CAST({new_value(c)} AS STRING), "
+            f"'chg', NOT ({_q(c)} <=> {new_value(c)}))" for c in cols) + "))")
+    value_changes = (audit_src.filter("chg")
+                     .select("id", "column", "group_key", "old", "new"))
+    kept_logo = audit_src.select("group_key", "_kept_logo").distinct()
     losers = (deleted.join(kept_logo, "group_key", "left")
               .groupBy("group_key", "_sid").agg(
-                  F.array_sort(F.collect_set(F.when(
-                      F.col("logo").isNotNull()
-                      & ~F.col("logo").eqNullSafe(F.col("_kept_logo")), F.col("logo"))))
-                  .alias("_losers"),
-                  F.array_sort(F.collect_list("id")).alias("_ids")))
-    logo_rows = losers.select(
-        F.col("_sid").alias("id"), F.lit("logo_losers").alias("column"), "group_key",
-        F.lit(None).cast("string").alias("old"),
-        F.array_join("_losers", " | ").alias("new"))
-    id_rows = losers.select(
-        F.col("_sid").alias("id"), F.lit("deleted_ids").alias("column"), "group_key",
-        F.lit(None).cast("string").alias("old"),
-        F.array_join(F.transform("_ids", lambda x: x.cast("string")), ",").alias("new"))
+                  F.expr("array_sort(collect_set(CASE WHEN logo IS NOT NULL AND NOT "
+                         "(logo <=> _kept_logo) THEN logo END))").alias("_losers"),
+                  F.expr("array_sort(collect_list(id))").alias("_ids")))
+    logo_rows = losers.selectExpr(
+        "_sid AS id", "'logo_losers' AS column", "group_key", "CAST(NULL AS STRING) AS old",
+        "array_join(_losers, ' | ') AS new")
+    id_rows = losers.selectExpr(
+        "_sid AS id", "'deleted_ids' AS column", "group_key", "CAST(NULL AS STRING) AS old",
+        "array_join(transform(_ids, x -> CAST(x AS STRING)), ',') AS new")
     changes = value_changes.unionByName(logo_rows).unionByName(id_rows)
     return MergeResult(table, deleted.select("group_key", "id"), changes)
 

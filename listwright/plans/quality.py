@@ -58,25 +58,21 @@ def run_ingest_pros(spark: SparkSession, folder: str) -> DataFrame:
 def marker_profile(pros: DataFrame) -> DataFrame:
     """(column, marker, n, share) for every string column and marker found.
 
-    One aggregation pass computes every (column, marker) count; the unpivot
-    runs on the single result row.
+    Each row contributes one (column, marker) cell per string column, the
+    marker being NULL for ordinary values; the cells go straight into a
+    partial aggregate, so only (column, marker) counts are shuffled. The
+    expression is one SQL string, which keeps plan building cheap.
     """
     cols = _string_columns(pros)
-    aggs, names = [F.count(F.lit(1)).alias("_rows")], []
-    for ci, c in enumerate(cols):
-        aggs.append(F.sum(F.col(c).isNull().cast("long")).alias(f"_{ci}_null"))
-        names.append((c, "NULL", f"_{ci}_null"))
-        for mi, m in enumerate(schemas.PROFILE_MARKERS):
-            aggs.append(F.sum((F.col(c) == m).cast("long")).alias(f"_{ci}_{mi}"))
-            names.append((c, m, f"_{ci}_{mi}"))
-    row = pros.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(m).alias("marker"),
-                 F.coalesce(F.col(a), F.lit(0)).alias("n")) for c, m, a in names])
-    return (row.select("_rows", F.explode(entries).alias("e"))
-            .select("e.column", "e.marker", "e.n",
-                    (F.col("e.n") / F.col("_rows")).alias("share"))
-            .filter(F.col("n") > 0))
+    markers = ", ".join("'" + m.replace("'", "''") + "'" for m in schemas.PROFILE_MARKERS)
+    cells = ", ".join(
+        f"named_struct('column', '{c}', 'marker', CASE WHEN `{c}` IS NULL THEN 'NULL' "
+        f"WHEN `{c}` IN ({markers}) THEN `{c}` END)" for c in cols)
+    counts = (pros.selectExpr(f"inline(array({cells}))")
+              .groupBy("column", "marker").agg(F.count(F.lit(1)).alias("n")))
+    return (counts.selectExpr("column", "marker", "n",
+                              "n / sum(n) OVER (PARTITION BY column) AS share")
+            .filter(F.col("marker").isNotNull()))
 
 
 def run_sentinel_profile(spark: SparkSession, folder: str) -> DataFrame:
