@@ -32,18 +32,23 @@ def patch_order() -> Column:
     return F.struct(F.col("emitted_at"), F.col("patch_id"))
 
 
+def held_sql(patches: DataFrame, field: str) -> str:
+    """SQL form of ``held``."""
+    cond = f"array_contains(present_fields, '{field}')"
+    if isinstance(patches.schema[field].dataType, T.StringType):
+        cond += f" AND NOT (`{field}` <=> '{schemas.NONE_MARKER}')"
+    return f"coalesce({cond}, false)"
+
+
 def fold_patches(patches: DataFrame, key: str = "bbb_url",
                  fields: list[str] | None = None) -> DataFrame:
     """One row per key: for each field a struct (v, at, pid) of the winning
     held value, or NULL when no patch holds the field."""
     fields = fields or schemas.PATCH_FIELDS
     p = patches.filter(F.col(key).isNotNull())
-    aggs = []
-    for f in fields:
-        order = F.when(held(p, f), patch_order())
-        entry = F.struct(F.col(f).alias("v"), F.col("emitted_at").alias("at"),
-                         F.col("patch_id").alias("pid"))
-        aggs.append(F.max_by(entry, order).alias(f))
+    aggs = [F.expr(f"max_by(named_struct('v', `{f}`, 'at', emitted_at, 'pid', patch_id), "
+                   f"CASE WHEN {held_sql(p, f)} THEN named_struct('at', emitted_at, "
+                   f"'pid', patch_id) END)").alias(f) for f in fields]
     return p.groupBy(key).agg(*aggs)
 
 
@@ -53,7 +58,7 @@ def merge_folds(old: DataFrame, new: DataFrame, key: str = "bbb_url",
     (by at, pid) wins. Used to carry winners across micro-batches."""
     fields = fields or schemas.PATCH_FIELDS
     both = old.unionByName(new)
-    aggs = [F.max_by(F.col(f), F.struct(F.col(f"{f}.at"), F.col(f"{f}.pid"))).alias(f)
+    aggs = [F.expr(f"max_by(`{f}`, named_struct('at', `{f}`.at, 'pid', `{f}`.pid))").alias(f)
             for f in fields]
     return both.groupBy(key).agg(*aggs)
 
@@ -67,34 +72,33 @@ class PatchResult:
 
 
 def _apply(target: DataFrame, winners: DataFrame, key: str, fields: list[str],
-           only: Column | None = None):
+           only: str | None = None):
+    """Target joined to the winners; new values plus per-field audit cells.
+    Expressions are SQL strings so the plan is cheap to build."""
     w = winners.select(F.col(key).alias("_wkey"), F.lit(True).alias("_hit"),
                        *[F.col(f).alias(f"_w_{f}") for f in fields])
     j = target.join(w, target[key] == w["_wkey"], "left")
-    take = {}
+    take = {f: f"(_w_{f} IS NOT NULL" + (f" AND {only})" if only else ")") for f in fields}
+    exprs = []
+    for c in target.columns:
+        if c in take:
+            t = target.schema[c].dataType.simpleString()
+            exprs.append(f"CAST(CASE WHEN {take[c]} THEN _w_{c}.v ELSE `{c}` END AS {t}) AS `{c}`")
+        else:
+            exprs.append(f"`{c}`")
+    exprs.append("_hit")
     for f in fields:
-        cond = F.col(f"_w_{f}").isNotNull()
-        if only is not None:
-            cond = cond & only
-        take[f] = cond
-    out = j.select(*[
-        (F.when(take[c], F.col(f"_w_{c}.v")).otherwise(F.col(c))
-         .cast(target.schema[c].dataType).alias(c)) if c in take else F.col(c)
-        for c in target.columns], "_hit", *[
-        F.struct(F.col(f).cast("string").alias("old"),
-                 F.col(f"_w_{f}.v").cast("string").alias("new"),
-                 (take[f] & ~F.col(f).eqNullSafe(F.col(f"_w_{f}.v"))).alias("chg"))
-        .alias(f"_a_{f}") for f in fields])
-    return out
+        exprs.append(f"named_struct('old', CAST(`{f}` AS STRING), 'new', CAST(_w_{f}.v AS STRING), "
+                     f"'chg', {take[f]} AND NOT (`{f}` <=> _w_{f}.v)) AS _a_{f}")
+    return j.selectExpr(*exprs)
 
 
 def _audit(applied: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    entries = F.array(*[F.struct(F.lit(f).alias("column"), F.col(f"_a_{f}.old").alias("old"),
-                                 F.col(f"_a_{f}.new").alias("new"),
-                                 F.col(f"_a_{f}.chg").alias("chg")) for f in fields])
-    return (applied.filter(F.col("_hit").isNotNull())
-            .select(key, "_id", F.explode(entries).alias("e"))
-            .filter("e.chg").select(key, "_id", "e.column", "e.old", "e.new"))
+    cells = ", ".join(f"named_struct('column', '{f}', 'old', _a_{f}.old, 'new', _a_{f}.new, "
+                      f"'chg', _a_{f}.chg)" for f in fields)
+    return (applied.filter("_hit IS NOT NULL")
+            .selectExpr(f"`{key}`", "_id", f"inline(array({cells}))")
+            .filter("chg").select(key, "_id", "column", "old", "new"))
 
 
 def apply_patches(target: DataFrame, patches: DataFrame, key: str = "bbb_url",
@@ -124,7 +128,7 @@ def collapse_patches(target: DataFrame, patches: DataFrame, key: str = "bbb_url"
     t = target.join(firsts, key, "left")
     is_first = F.col("_keep").isNull() | (F.col(id_col) == F.col("_keep"))
     marked = t.select(*target.columns, is_first.alias("_first"))
-    applied = _apply(marked, winners, key, fields, only=F.col("_first")).cache()
+    applied = _apply(marked, winners, key, fields, only="_first").cache()
     table = applied.filter("_first").select(*target.columns)
     deleted = applied.filter(~F.col("_first")).select(key, id_col)
     unmatched = wkeys.join(target.select(key).filter(F.col(key).isNotNull()).distinct(),
