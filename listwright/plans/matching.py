@@ -4,22 +4,16 @@ Both matchers are keyed joins on normalised keys. Candidate tables are
 reduced to one row per join key before they meet the documents, so every
 join is many-to-one and a popular name or phone cannot multiply rows.
 
-When no listing or place table is given, one is built from the documents
-that already carry a review-site id or a place id, which is how the store
-itself accumulates them.
+Listing and place tables come from the review site and the map service;
+the jobs take them as DataFrames and never fetch anything themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.text import phone_key, word_set
-from listwright.sources.tables import read_table
-
-YELP_MARKERS = ["None", "NoMatch", "NoPhoneMatch", "nan"]
-PLACE_MARKERS = ["None", "NoPhoneMatch", "NoAddressMatch"]
-
 
 def name_key(c) -> F.Column:
     """Order-free word key of a business name."""
@@ -35,18 +29,9 @@ def address_key(line, zip_code) -> F.Column:
                   F.concat_ws("|", F.array_join(F.array_sort(words), " "), z))
 
 
-def review_listings_from_pros(pros: DataFrame) -> DataFrame:
-    """(listing_id, listing_url, name, phone) of documents already matched."""
-    return (pros.filter(F.col("yelp_id").isNotNull() & ~F.col("yelp_id").isin(YELP_MARKERS))
-            .select(F.col("yelp_id").alias("listing_id"), F.col("yelp_url").alias("listing_url"),
-                    F.col("company_name").alias("name"), F.col("phone_no").alias("phone"))
-            .distinct())
-
-
-def review_site_match(pros: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+def review_site_match(pros: DataFrame, listings: DataFrame) -> DataFrame:
     """(_id, yelp_id, yelp_url): a listing id when name and phone agree,
     'NoPhoneMatch' when only the name agrees, 'NoMatch' otherwise."""
-    listings = listings if listings is not None else review_listings_from_pros(pros)
     lk = listings.select("listing_id", "listing_url", name_key("name").alias("nk"),
                          phone_key("phone").alias("pk")).filter(F.col("nk").isNotNull())
     by_name = lk.select("nk").distinct().withColumn("_name_hit", F.lit(True))
@@ -61,17 +46,9 @@ def review_site_match(pros: DataFrame, listings: DataFrame | None = None) -> Dat
     return j.select("_id", yelp_id.alias("yelp_id"), F.col("l.listing_url").alias("yelp_url"))
 
 
-def places_from_pros(pros: DataFrame) -> DataFrame:
-    """(place_id, phone, address_line_1, zip_code) of documents already matched."""
-    return (pros.filter(F.col("google_id").isNotNull() & ~F.col("google_id").isin(PLACE_MARKERS))
-            .select(F.col("google_id").alias("place_id"), F.col("phone_no").alias("phone"),
-                    "address_line_1", "zip_code").distinct())
-
-
-def place_id_match(pros: DataFrame, places: DataFrame | None = None) -> DataFrame:
+def place_id_match(pros: DataFrame, places: DataFrame) -> DataFrame:
     """(_id, google_id): a place id when phone and address agree,
     'NoAddressMatch' when only the phone agrees, 'NoPhoneMatch' otherwise."""
-    places = places if places is not None else places_from_pros(pros)
     pl = places.select("place_id", phone_key("phone").alias("pk"),
                        address_key("address_line_1", "zip_code").alias("ak")) \
         .filter(F.col("pk").isNotNull())
@@ -86,10 +63,3 @@ def place_id_match(pros: DataFrame, places: DataFrame | None = None) -> DataFram
            .otherwise(F.lit("NoPhoneMatch")))
     return j.select("_id", gid.alias("google_id"))
 
-
-def run_review_site_match(spark: SparkSession, folder: str) -> DataFrame:
-    return review_site_match(read_table(spark, folder, "pros"))
-
-
-def run_place_id_match(spark: SparkSession, folder: str) -> DataFrame:
-    return place_id_match(read_table(spark, folder, "pros"))

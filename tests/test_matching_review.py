@@ -30,13 +30,6 @@ def test_place_id_match_rules(spark):
     assert got == {"a": "P1", "b": "NoAddressMatch", "c": "NoPhoneMatch"}
 
 
-def test_matchers_cover_every_pro(spark, odd):
-    pros = read_table(spark, odd, "pros")
-    n = pros.count()
-    assert matching.review_site_match(pros).select("_id").distinct().count() == n
-    assert matching.place_id_match(pros).count() == n
-
-
 def test_review_sheet_lists_only_differing_columns(spark, odd):
     comp = read_table(spark, odd, "companies")
     sheet = merge.merge_review_sheet(comp, read_table(spark, odd, "merge_decisions"))
