@@ -1,12 +1,16 @@
 """Near-duplicate company names within a state, by word-set Jaccard.
 
-MinHash with banding (locality-sensitive hashing) proposes candidate pairs
-that share a band bucket in the same state; each candidate's Jaccard is then
-computed exactly from the word sets and only pairs at or above the threshold
-are kept. With 20 bands of 4 hashes a pair at Jaccard 0.8 becomes a
-candidate with probability 1 - (1 - 0.8^4)^20 > 0.9999. All hashing is the
-built-in ``xxhash64`` inside higher-order array functions, so the work stays
-in the JVM; no all-pairs comparison is made inside a state.
+Companies are first reduced to their distinct (state, word set) pairs, so a
+name repeated by many branches is one row in the similarity search. MinHash
+with banding (locality-sensitive hashing) proposes candidate pairs of
+distinct sets that share a band bucket in the same state; each candidate's
+Jaccard is computed exactly and only pairs at or above the threshold are
+kept. With 20 bands of 4 hashes a pair at Jaccard 0.8 becomes a candidate
+with probability 1 - (1 - 0.8^4)^20 > 0.9999. Accepted set pairs, and
+companies sharing one set (Jaccard 1), are then expanded to company ids;
+that expansion is exactly the answer's size. All hashing is the built-in
+``xxhash64`` inside higher-order array functions, so the work stays in the
+JVM; no all-pairs comparison is made inside a state.
 """
 
 from __future__ import annotations
@@ -34,22 +38,31 @@ def minhash_bands(words, bands: int = BANDS, rows: int = ROWS):
 def near_duplicate_names(companies: DataFrame, threshold: float = THRESHOLD,
                          bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(id_a, id_b, jaccard) for same-state pairs with Jaccard >= threshold."""
-    sets = (companies.filter(F.col("state").isNotNull() & F.col("name").isNotNull())
-            .select("id", "state", word_set("name").alias("words"))
-            .filter(F.size("words") > 0))
-    buckets = sets.select("id", "state", F.posexplode(minhash_bands("words", bands, rows))
-                          .alias("band", "bucket"))
-    a = buckets.select(F.col("id").alias("id_a"), "state", "band", "bucket")
-    b = buckets.select(F.col("id").alias("id_b"), "state", "band", "bucket")
-    cands = (a.join(b, ["state", "band", "bucket"]).filter(F.col("id_a") < F.col("id_b"))
-             .select("id_a", "id_b").distinct())
-    wa = sets.select(F.col("id").alias("id_a"), F.col("words").alias("wa"))
-    wb = sets.select(F.col("id").alias("id_b"), F.col("words").alias("wb"))
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    return (cands.join(wa, "id_a").join(wb, "id_b")
-            .select("id_a", "id_b", (inter / union).alias("jaccard"))
-            .filter(F.col("jaccard") >= threshold))
+    words = F.array_sort(word_set("name"))
+    members = (companies.filter(F.col("state").isNotNull() & F.col("name").isNotNull())
+               .select("id", "state", F.array_join(words, " ").alias("sk"))
+               .filter(F.col("sk") != ""))
+    # one row per distinct word set and state; words are letters and digits only,
+    # so the space-joined form is an exact key of the set
+    sets = members.select("state", "sk").distinct()
+    buckets = sets.select("state", "sk", F.posexplode(
+        minhash_bands(F.split("sk", " "), bands, rows)).alias("band", "bucket"))
+    a = buckets.select("state", "band", "bucket", F.col("sk").alias("sk_a"))
+    b = buckets.select("state", "band", "bucket", F.col("sk").alias("sk_b"))
+    cands = (a.join(b, ["state", "band", "bucket"]).filter(F.col("sk_a") < F.col("sk_b"))
+             .select("state", "sk_a", "sk_b").distinct())
+    wa, wb = F.split("sk_a", " "), F.split("sk_b", " ")
+    jac = (F.size(F.array_intersect(wa, wb)) / F.size(F.array_union(wa, wb))).alias("jaccard")
+    set_pairs = cands.select("state", "sk_a", "sk_b", jac).filter(F.col("jaccard") >= threshold)
+
+    ma = members.select(F.col("id").alias("x"), "state", F.col("sk").alias("sk_a"))
+    mb = members.select(F.col("id").alias("y"), "state", F.col("sk").alias("sk_b"))
+    across = set_pairs.join(ma, ["state", "sk_a"]).join(mb, ["state", "sk_b"])
+    same = (ma.join(mb.withColumnRenamed("sk_b", "sk_a"), ["state", "sk_a"])
+            .filter(F.col("x") < F.col("y")).withColumn("jaccard", F.lit(1.0)))
+    return (across.select("x", "y", "jaccard").unionByName(same.select("x", "y", "jaccard"))
+            .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
+                    F.col("jaccard").cast("double").alias("jaccard")))
 
 
 def run_near_duplicate_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,9 @@ def test_near_duplicates_against_brute_force(spark, odd, sf001):
                 j = len(wa & wb) / len(wa | wb)
                 if j >= 0.6:
                     want[(a, b)] = j
-        got = {(r.id_a, r.id_b): r.jaccard
-               for r in similarity.near_duplicate_names(comp).collect()}
+        rows = similarity.near_duplicate_names(comp).collect()
+        got = {(r.id_a, r.id_b): r.jaccard for r in rows}
+        assert len(got) == len(rows)
         for k, j in got.items():
             assert abs(want[k] - j) < 1e-12
         strong = [k for k, j in want.items() if j >= 0.8]
@@ -36,6 +37,19 @@ def test_near_duplicates_made_up_names(spark):
     assert got == {(1, 2): 1.0, (1, 7): 0.75, (2, 7): 0.75}
 
 
+def test_near_duplicates_repeated_name(spark):
+    # branches of one made-up chain: the same name many times in one state
+    rows = [(i, "Acme Plumbing", "TX") for i in range(1, 41)]
+    rows += [(100, "acme plumbing co", "TX"), (101, "Acme Plumbing", "OK")]
+    df = spark.createDataFrame(rows, "id bigint, name string, state string")
+    got = similarity.near_duplicate_names(df).collect()
+    pairs = {(r.id_a, r.id_b): round(r.jaccard, 4) for r in got}
+    assert len(pairs) == len(got)
+    want = {(a, b): 1.0 for a in range(1, 41) for b in range(a + 1, 41)}
+    want.update({(a, 100): 0.6667 for a in range(1, 41)})
+    assert pairs == want
+
+
 def test_industry_holdout_accuracy(spark, sf001):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
