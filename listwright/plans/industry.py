@@ -64,6 +64,7 @@ def predict(model: Model, pros: DataFrame) -> DataFrame:
     base = (pros.select("_id").join(n_tok, "_id", "left")
             .select("_id", F.coalesce("n", F.lit(0)).alias("n"),
                     F.explode(F.array(*[F.lit(x) for x in INDUSTRY_NAMES])).alias("label"))
+            # label_stats has one row per known industry at most
             .join(F.broadcast(model.label_stats), "label", "left"))
     hits = (tok.join(model.token_counts, "token")
             .groupBy("_id", "label").agg(F.sum(F.log(F.col("c") + 1)).alias("hit")))

@@ -46,10 +46,8 @@ def new_slugs(pros: DataFrame, companies: DataFrame, partner_slugs: DataFrame) -
 
 def new_company_ids(pros: DataFrame, companies: DataFrame) -> DataFrame:
     """(_id, id): max(companies.id) + position of the pro in _id order."""
-    top = companies.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_max"))
-    rows = eligible_pros(pros).select("_id").crossJoin(F.broadcast(top))
-    ranked = dense_rank_in_order(rows, "_id", "_pos", start=1)
-    return ranked.select("_id", (F.col("_max") + F.col("_pos")).alias("id"))
+    top = companies.agg(F.max("id").cast("bigint").alias("m")).first().m or 0
+    return dense_rank_in_order(eligible_pros(pros).select("_id"), "_id", "id", start=top + 1)
 
 
 def run_successor_slug(spark: SparkSession, folder: str) -> DataFrame:

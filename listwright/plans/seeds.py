@@ -18,9 +18,15 @@ class SeedResult:
     metrics: DataFrame
 
 
+def count_metric(df: DataFrame, name: str) -> DataFrame:
+    """One (metric, value) row: the row count of ``df`` under ``name``."""
+    return df.agg(F.lit(name).alias("metric"), F.count(F.lit(1)).alias("value"))
+
+
 def clean_seeds(seeds: DataFrame) -> SeedResult:
     """Trimmed, usable, distinct (zip_code, category) pairs; the unusable
-    rows go to ``rejects`` and ``metrics`` counts rows read and seeds kept."""
+    rows go to ``rejects``; ``metrics`` holds (metric, value) rows for the
+    rows read and the seeds kept."""
     trimmed = seeds.select(text.strip_ws("zip_code").alias("zip_code"),
                            text.strip_ws("category").alias("category"))
     usable = (F.col("zip_code").isNotNull() & (F.col("zip_code") != "")
@@ -29,8 +35,7 @@ def clean_seeds(seeds: DataFrame) -> SeedResult:
     rejects = trimmed.filter(~usable).withColumn(
         "reason", F.when(F.col("zip_code").isNull() | (F.col("zip_code") == ""),
                          F.lit("no_zip")).otherwise(F.lit("no_category")))
-    metrics = seeds.agg(F.count(F.lit(1)).alias("seeds_read")).crossJoin(
-        kept.agg(F.count(F.lit(1)).alias("seeds_kept")))
+    metrics = count_metric(seeds, "seeds_read").unionByName(count_metric(kept, "seeds_kept"))
     return SeedResult(kept, rejects, metrics)
 
 

@@ -2,8 +2,8 @@
 
 The run log of an earlier publish job names uploaded documents by id and,
 where an insert failed, by company name. Those pros get one bridge row per
-(company, service type), all or nothing per pro. The service-type table is
-small and fixed, so its lookup is broadcast; everything else is keyed joins.
+(company, service type), all or nothing per pro. The service-type lookup is
+broadcast after a check of its size; everything else is keyed joins.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions import text
+from listwright.operators.joins import broadcast_if_small
 from listwright.sources.tables import read_table
 
 # One white-space character, as the log writer emitted it.
@@ -71,7 +72,7 @@ def link_subcategories(load_log: DataFrame, pros: DataFrame, companies: DataFram
     with_company = p.join(per_url, "bbb_url", "left")
     company_ok = F.coalesce(F.col("_n"), F.lit(0)) == 1
 
-    lookup = F.broadcast(service_lookup(service_types))
+    lookup = broadcast_if_small(service_lookup(service_types))
     items = (with_company.filter(company_ok)
              .select("_id", "company_id", F.explode(F.array_distinct("subcats")).alias("key"))
              .join(lookup, "key", "left"))

@@ -67,5 +67,5 @@ def test_search_urls_encoding(spark):
     urls = {(r.category, r.page): r.url for r in sd.search_urls(res.seeds).collect()}
     assert "find_loc=78701&find_text=Heating+%26+Air&page=2&touched=1" in urls[("Heating & Air", 2)]
     assert "find_text=Caf%C3%A9%2F%C3%A9&page=1" in urls[("Café/é", 1)]
-    m = res.metrics.collect()[0]
-    assert (m.seeds_read, m.seeds_kept) == (5, 2)
+    m = {r.metric: r.value for r in res.metrics.collect()}
+    assert m == {"seeds_read": 5, "seeds_kept": 2}
