@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from listwright.session import checkpoint_root
 
 
-def dense_rank_in_order(df: DataFrame, order_col: str, out_col: str,
+def dense_rank_in_order(df: DataFrame, order_col: str | list[str], out_col: str,
                         start: int | str = 1, partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = start, start+1, ... following ``order_col``
-    (ascending; ties broken arbitrarily but consistently). ``start`` may be
-    a column name holding the same value on every row."""
+    """Add ``out_col`` = start, start+1, ... following ``order_col`` (one
+    column or a list; ascending; ties broken arbitrarily but consistently).
+    ``start`` may be a column name holding the same value on every row."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))

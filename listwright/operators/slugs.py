@@ -6,12 +6,23 @@ sequential by definition, but two walks can only meet when their slugs
 share a *chain key*: successor steps change digits and hyphens, append
 '-1', cut to 28 characters or delete the last ASCII letter, so the first
 letters of a slug stay fixed along its chain. Rows are therefore grouped by
-chain key and each group is walked in order inside one pandas task
-(``cogroup().applyInPandas``) together with the taken slugs of that key
-only. Groups whose bases are all distinct and untaken skip Python entirely.
-A walk that leaves its key (very short or digit-heavy names) is detected and
-the allocation is re-run with a coarser key, so the result always equals
-the global sequential walk.
+chain key and each group is settled on its own, with the taken slugs of that
+key only:
+
+* groups whose bases are all distinct and untaken keep their bases, with no
+  Python at all;
+* groups holding one digit-free name, however many times it arrives, follow
+  that name's chain in closed form (``b``, ``b-1``, ``b-2``, ...): the k-th
+  arrival gets the k-th chain position that is not taken. Arrival ranks and
+  free positions are numbered with distributed range-partitioned ranks, so a
+  name shared by a large part of the rows is spread over many tasks;
+* the remaining groups (several colliding names) are walked in order inside
+  one pandas task per group (``cogroup().applyInPandas``).
+
+A walk that leaves its key (very short or digit-heavy names) is detected;
+only the coarser-key groups that contain such a walk are settled again at
+the next, coarser key, so the result always equals the global sequential
+walk and a single odd name never pulls the whole run into one task.
 """
 
 from __future__ import annotations
@@ -22,13 +33,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listwright.operators.ids import dense_rank_in_order
 from listwright.session import checkpoint_root, ship_package
 
 MAX_LEN = 30
 CUT_LEN = 28
 # Characters the shortening step treats as letters: the code range 'A'..'z'.
 _LETTER_CLASS = "A-z"
-_KEY_LEVELS = (12, 4, 0)
+# Chain positions generated per task when a name arrives many times.
+POSITION_BLOCK = 4096
+# Chain-key lengths, finest first; 30 letters is the whole of any slug.
+_KEY_LEVELS = (30, 12, 4, 0)
 
 
 def _col(c) -> Column:
@@ -93,13 +108,15 @@ def _walk_group(level: int):
     def walk(new: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
         if new.empty:
             return pd.DataFrame({"_row": pd.Series([], dtype="string"),
+                                 "base": pd.Series([], dtype="string"),
                                  "slug": pd.Series([], dtype="string"),
                                  "escaped": pd.Series([], dtype="bool")})
         key = new["_k"].iloc[0]
         used = set(taken["slug"].tolist())
         last: dict[str, str] = {}
         slugs, escaped = [], False
-        for base in new.sort_values("_ord", kind="stable")["base"].tolist():
+        ordered = new.sort_values(["_ord", "_row"], kind="stable")
+        for base in ordered["base"].tolist():
             cand = last.get(base, base)
             while cand in used:
                 cand = successor_py(cand)
@@ -108,8 +125,8 @@ def _walk_group(level: int):
             used.add(cand)
             last[base] = cand
             slugs.append(cand)
-        ordered = new.sort_values("_ord", kind="stable")
-        return pd.DataFrame({"_row": ordered["_row"].astype(str).tolist(), "slug": slugs,
+        return pd.DataFrame({"_row": ordered["_row"].astype(str).tolist(),
+                             "base": ordered["base"].tolist(), "slug": slugs,
                              "escaped": [escaped] * len(slugs)})
     return walk
 
@@ -123,28 +140,93 @@ def assign_slugs(new: DataFrame, taken: DataFrame, id_col: str, base_col: str,
     taken_d = taken.select("slug").filter(F.col("slug").isNotNull()).distinct()
     checkpoint_root(new.sparkSession)
     ship_package(new.sparkSession)
-    for level in _KEY_LEVELS:
-        out = _assign_at_level(rows, taken_d, level).checkpoint(eager=True)
-        escaped = out.filter("escaped").limit(1).count() > 0
-        if not escaped:
-            return out.select(F.col("_row").alias(id_col), "slug")
-    raise RuntimeError("slug walk escaped its key at every level")
+    settled = None
+    todo = rows
+    for i, level in enumerate(_KEY_LEVELS):
+        out = _assign_at_level(todo, taken_d, level).checkpoint(eager=True)
+        settled = out if settled is None else (
+            settled.join(out.select("_row"), "_row", "left_anti").unionByName(out))
+        if level == 0:
+            break
+        coarser = _KEY_LEVELS[i + 1]
+        # every row of a coarser key that holds an escaped walk is settled again
+        redo = out.filter("escaped").select(chain_key("base", coarser).alias("_ck")).distinct()
+        if redo.isEmpty():
+            break
+        todo = rows.join(redo, chain_key("base", coarser) == F.col("_ck"), "left_semi")
+    return settled.select(F.col("_row").alias(id_col), "slug")
 
 
 def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame:
+    """(_row, base, slug, escaped) for ``rows`` with chain keys of ``level``."""
     r = rows.withColumn("_k", chain_key("base", level))
     t = taken.withColumn("_k", chain_key("slug", level))
     hit = t.select(F.col("slug").alias("base"), F.lit(True).alias("_taken"))
+    taken_n = t.groupBy("_k").agg(F.count(F.lit(1)).alias("_p"))
     stats = (r.join(hit, "base", "left").groupBy("_k")
              .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("base").alias("_nd"),
-                  F.max(F.coalesce("_taken", F.lit(False))).alias("_any_taken")))
-    clean_keys = stats.filter((F.col("_n") == F.col("_nd")) & ~F.col("_any_taken")) \
-        .select("_k")
-    clean = (r.join(clean_keys, "_k", "left_semi")
-             .select("_row", F.col("base").alias("slug"), F.lit(False).alias("escaped")))
-    busy = r.join(clean_keys, "_k", "left_anti")
-    busy_taken = t.join(busy.select("_k").distinct(), "_k", "left_semi")
-    walked = (busy.groupBy("_k").cogroup(busy_taken.groupBy("_k"))
-              .applyInPandas(_walk_group(level),
-                             "_row string, slug string, escaped boolean"))
-    return clean.unionByName(walked)
+                  F.max(F.coalesce("_taken", F.lit(False))).alias("_any_taken"),
+                  F.min("base").alias("_b"))
+             .join(taken_n, "_k", "left")
+             .withColumn("_p", F.coalesce("_p", F.lit(0))))
+    is_clean = (F.col("_n") == F.col("_nd")) & ~F.col("_any_taken")
+    # one digit-free name whose chain fits in 30 characters up to position n + p
+    is_single = (~is_clean & (F.col("_nd") == 1) & ~F.col("_b").rlike("[0-9]")
+                 & (F.length("_b") + 1 + F.length((F.col("_n") + F.col("_p")).cast("string"))
+                    <= MAX_LEN))
+    kind = stats.select("_k", F.when(is_clean, F.lit("clean"))
+                        .when(is_single, F.lit("single")).otherwise(F.lit("walk")).alias("_kind"),
+                        "_n", "_p")
+    r = r.join(kind, "_k").checkpoint(eager=True)
+    present = {row._kind for row in r.select("_kind").distinct().collect()}
+    parts = [r.filter(F.col("_kind") == "clean").select(
+        "_row", "base", F.col("base").alias("slug"), F.lit(False).alias("escaped"))]
+    if "single" in present:
+        parts.append(_settle_single_names(r.filter(F.col("_kind") == "single"), t))
+    if "walk" in present:
+        busy = r.filter(F.col("_kind") == "walk").select("_row", "base", "_ord", "_k")
+        busy_taken = t.join(busy.select("_k").distinct(), "_k", "left_semi")
+        parts.append(busy.groupBy("_k").cogroup(busy_taken.groupBy("_k"))
+                     .applyInPandas(_walk_group(level),
+                                    "_row string, base string, slug string, escaped boolean"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _chain_slug(base, pos) -> Column:
+    """Position ``pos`` on the chain of a digit-free base: the base itself,
+    then base-1, base-2, ..."""
+    return F.when(pos == 0, base).otherwise(F.concat(base, F.lit("-"), pos.cast("string")))
+
+
+def _settle_single_names(r: DataFrame, taken: DataFrame) -> DataFrame:
+    """Closed-form walk of groups holding one name ``b`` (rows with _k, base,
+    _ord, _n, _p): the i-th arrival (0-based, in _ord order) gets the i-th
+    position of b's chain whose slug is not taken."""
+    names = r.select("_k", "base", "_n", "_p").distinct()
+    # chain positions 0 .. n+p-1 hold at least n free ones; generated in
+    # blocks so a name with many arrivals is spread over many tasks
+    block = POSITION_BLOCK
+    blocks = (names.select("_k", "base", "_n", "_p", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("_n") + F.col("_p") - 1) / block).cast("int"))).alias("_blk"))
+        .repartition("_k", "_blk"))
+    positions = blocks.select("_k", "base", F.explode(F.sequence(
+        F.col("_blk") * block,
+        F.least((F.col("_blk") + 1) * block, F.col("_n") + F.col("_p")) - 1)).alias("_pos"))
+    free = (positions.withColumn("slug", _chain_slug(F.col("base"), F.col("_pos")))
+            .join(taken.select("_k", "slug"), ["_k", "slug"], "left_anti"))
+    free_rank = _rank_in_group(free.select("_k", "slug", "_pos"), ["_k", "_pos"], "_i")
+    arrivals = _rank_in_group(r.select("_row", "base", "_k", "_ord"), ["_k", "_ord", "_row"], "_i")
+    return (arrivals.join(free_rank.select("_k", "_i", "slug"), ["_k", "_i"])
+            .select("_row", "base", "slug", F.lit(False).alias("escaped")))
+
+
+def _rank_in_group(df: DataFrame, order: list[str], out_col: str) -> DataFrame:
+    """0-based rank of each row inside its ``order[0]`` group, following the
+    remaining order columns, without a per-group window."""
+    ranked = dense_rank_in_order(df, order, "_g", start=0)
+    first = ranked.groupBy(order[0]).agg(F.min("_g").alias("_g0"))
+    return (ranked.join(first, order[0])
+            .withColumn(out_col, F.col("_g") - F.col("_g0")).drop("_g", "_g0"))

@@ -79,6 +79,45 @@ def test_assign_slugs_collisions(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("block", [4096, 7])
+def test_assign_slugs_one_name_many_times(spark, monkeypatch, block):
+    monkeypatch.setattr(S, "POSITION_BLOCK", block)
+    # one made-up chain name arriving many times, with parts of its chain taken
+    names = [("acme-plumbing", 300), ("acme-plumbing-co", 3), ("zeta", 1), ("zeta-2", 1)]
+    rows, i = [], 0
+    for name, n in names:
+        for _ in range(n):
+            rows.append((f"{(i * 7919) % 1000:04d}-{i}", name))
+            i += 1
+    new = spark.createDataFrame(rows, "_id string, base string")
+    taken = ["acme-plumbing", "acme-plumbing-2", "acme-plumbing-3", "acme-plumbing-17",
+             "acme-plumbing-01", "zeta-1"]
+    tdf = spark.createDataFrame([(t,) for t in taken], "slug string")
+    got = {r._id: r.slug for r in S.assign_slugs(new, tdf, "_id", "base", "_id").collect()}
+    order = sorted(rows)
+    want = dict(zip([r[0] for r in order], _sequential([r[1] for r in order], taken)))
+    assert got == want
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_assign_slugs_random_against_walk(spark, seed):
+    rnd = random.Random(seed)
+    # made-up names: short, numbered and long ones collide and leave their keys
+    vocab = ["ab", "ab-1", "a1", "b9", "x" * 28, "x" * 27 + "9", "y" * 29 + "9", "hot-name",
+             "hot-name-2", "zz", "", "q-99", "longish-name-" + "k" * 15, "m" * 30]
+    weights = [3, 1, 2, 2, 2, 1, 2, 20, 1, 1, 1, 2, 2, 2]
+    bases = rnd.choices(vocab, weights, k=400)
+    rows = [(f"{rnd.randrange(10 ** 6):06d}-{i}", b) for i, b in enumerate(bases)]
+    taken = rnd.sample(["ab", "ab-2", "a2", "hot-name-1", "hot-name-5", "zz-1", "-1",
+                        "x" * 28 + "-1", "q-100", "m" * 30, "b10"], 6)
+    new = spark.createDataFrame(rows, "_id string, base string")
+    tdf = spark.createDataFrame([(t,) for t in taken], "slug string")
+    got = {r._id: r.slug for r in S.assign_slugs(new, tdf, "_id", "base", "_id").collect()}
+    order = sorted(rows)
+    want = dict(zip([r[0] for r in order], _sequential([r[1] for r in order], taken)))
+    assert got == want
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_new_company_ids(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
