@@ -109,7 +109,7 @@ def apply_patches(target: DataFrame, patches: DataFrame, key: str = "bbb_url",
     reported in ``unmatched`` and not inserted."""
     fields = [f for f in (fields or schemas.PATCH_FIELDS) if f in target.columns]
     winners = folded if folded is not None else fold_patches(patches, key, fields)
-    applied = _apply(target, winners, key, fields).cache()
+    applied = _apply(target, winners, key, fields)
     table = applied.select(*target.columns)
     unmatched = winners.select(key).join(
         target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
@@ -128,7 +128,7 @@ def collapse_patches(target: DataFrame, patches: DataFrame, key: str = "bbb_url"
     t = target.join(firsts, key, "left")
     is_first = F.col("_keep").isNull() | (F.col(id_col) == F.col("_keep"))
     marked = t.select(*target.columns, is_first.alias("_first"))
-    applied = _apply(marked, winners, key, fields, only="_first").cache()
+    applied = _apply(marked, winners, key, fields, only="_first")
     table = applied.filter("_first").select(*target.columns)
     deleted = applied.filter(~F.col("_first")).select(key, id_col)
     unmatched = wkeys.join(target.select(key).filter(F.col(key).isNotNull()).distinct(),
