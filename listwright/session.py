@@ -74,15 +74,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
     Jobs that run Python on executors (page extraction, the slug walk) call
-    this; it zips the installed package and adds it with ``addPyFile``, the
-    standard way to distribute code to executors.
+    this. In local mode the workers share the driver's machine, so the
+    package is zipped there and added with ``addPyFile``. On a cluster the
+    package travels with the application (``spark-submit --py-files`` or an
+    installed wheel), so nothing is written to a machine-local folder.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not _is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="listwright-pkg-")
