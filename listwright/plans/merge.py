@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright import schemas
+from listwright.operators.metrics import count_metric, sum_metric
 from listwright.sources.tables import read_table
 
 IMMUTABLE = ("id", "created_at", "updated_at")
@@ -31,6 +32,7 @@ class MergeResult:
     table: DataFrame
     deleted: DataFrame
     changes: DataFrame
+    metrics: DataFrame | None = None
 
 
 def _mergeable(companies: DataFrame) -> list[str]:
@@ -103,7 +105,12 @@ def merge_companies(companies: DataFrame, decisions: DataFrame) -> MergeResult:
         "_sid AS id", "'deleted_ids' AS column", "group_key", "CAST(NULL AS STRING) AS old",
         "array_join(transform(_ids, x -> CAST(x AS STRING)), ',') AS new")
     changes = value_changes.unionByName(logo_rows).unionByName(id_rows)
-    return MergeResult(table, deleted.select("group_key", "id"), changes)
+    metrics = (count_metric(companies, "rows_read")
+               .unionByName(sum_metric(groups, F.col("_n"), "duplicate_rows"))
+               .unionByName(count_metric(groups, "duplicate_groups"))
+               .unionByName(count_metric(merged, "groups_merged"))
+               .unionByName(count_metric(deleted, "rows_deleted")))
+    return MergeResult(table, deleted.select("group_key", "id"), changes, metrics)
 
 
 def run_merge_companies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listwright import schemas
-from listwright.operators.patch import PatchResult, apply_patches, collapse_patches
+from listwright.operators.patch import PatchResult, apply_patches, collapse_patches, held
 from listwright.sources.tables import read_table
 
 
+@dataclass
+class ItemCheck:
+    items: DataFrame
+    rejects: DataFrame
+
+
+def validate_items(patches: DataFrame) -> ItemCheck:
+    """Item checks of the crawl output before it patches the store.
+
+    An item that holds no company name (not present, NULL or 'None') is
+    rejected. A held zip code that is not five characters long is set to
+    NULL and no longer counts as held, so it cannot overwrite a stored zip.
+    Each item is checked on its own; re-delivered copies stay copies."""
+    has_name = held(patches, "company_name") & F.col("company_name").isNotNull()
+    bad_zip = (F.array_contains("present_fields", "zip_code") & F.col("zip_code").isNotNull()
+               & (F.length("zip_code") != 5))
+    items = patches.filter(has_name).select(*[
+        F.when(bad_zip, F.array_remove("present_fields", "zip_code")).otherwise(
+            F.col("present_fields")).alias("present_fields") if c == "present_fields"
+        else F.when(bad_zip, F.lit(None).cast("string")).otherwise(F.col("zip_code"))
+        .alias("zip_code") if c == "zip_code" else F.col(c)
+        for c in patches.columns])
+    rejects = patches.filter(~has_name).select("patch_id", F.lit("no_name").alias("reason"))
+    return ItemCheck(items, rejects)
+
+
+def run_validate_items(spark: SparkSession, folder: str) -> DataFrame:
+    return validate_items(read_table(spark, folder, "pro_patches")).items
+
+
 def apply_item_patches(pros: DataFrame, patches: DataFrame) -> PatchResult:
     """Update-only keyed patch of the pros by bbb_url."""
     return apply_patches(pros, patches, "bbb_url")
@@ -68,3 +101,17 @@ SELECT {_patched_cols(True)} FROM pros p LEFT JOIN w ON p.bbb_url = w.bbb_url
 LEFT JOIN k ON p.bbb_url = k.bbb_url
 WHERE k.keep IS NULL OR p._id = k.keep
 """
+
+
+VALIDATE_ITEMS_SQL = f"""
+SELECT {", ".join(
+    "CASE WHEN list_contains(present_fields, 'zip_code') AND zip_code IS NOT NULL "
+    "AND length(zip_code) <> 5 THEN list_filter(present_fields, lambda x: x <> 'zip_code') "
+    "ELSE present_fields END AS present_fields" if f.name == "present_fields" else
+    "CASE WHEN list_contains(present_fields, 'zip_code') AND zip_code IS NOT NULL "
+    "AND length(zip_code) <> 5 THEN NULL ELSE zip_code END AS zip_code"
+    if f.name == "zip_code" else f.name for f in schemas.PRO_PATCHES.fields)}
+FROM pro_patches
+WHERE coalesce(list_contains(present_fields, 'company_name'), false)
+  AND company_name IS NOT NULL AND company_name <> 'None'
+"""

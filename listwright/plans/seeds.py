@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions import text, urls
+from listwright.operators.metrics import count_metric
 from listwright.sources.tables import read_table
 
 
@@ -18,11 +19,6 @@ class SeedResult:
     metrics: DataFrame
 
 
-def count_metric(df: DataFrame, name: str) -> DataFrame:
-    """One (metric, value) row: the row count of ``df`` under ``name``."""
-    return df.agg(F.lit(name).alias("metric"), F.count(F.lit(1)).alias("value"))
-
-
 def clean_seeds(seeds: DataFrame) -> SeedResult:
     """Trimmed, usable, distinct (zip_code, category) pairs; the unusable
     rows go to ``rejects``; ``metrics`` holds (metric, value) rows for the

@@ -25,3 +25,15 @@ def test_merge_is_idempotent(spark, odd):
     once = q.merge_companies(comp, dec).table
     twice = q.merge_companies(once, dec).table
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_merge_metrics_add_up(spark, odd):
+    from listwright.sources.tables import read_table
+    comp = read_table(spark, odd, "companies")
+    res = q.merge_companies(comp, read_table(spark, odd, "merge_decisions"))
+    m = {r.metric: r.value for r in res.metrics.collect()}
+    assert m["rows_read"] == comp.count()
+    assert m["rows_deleted"] == res.deleted.count()
+    assert m["rows_read"] - m["rows_deleted"] == res.table.count()
+    assert m["groups_merged"] <= m["duplicate_groups"] <= m["duplicate_rows"] // 2
+    assert m["groups_merged"] > 0

@@ -77,3 +77,32 @@ def test_collapse_semantics(small):
     got = {r._id: r.company_name for r in res.table.collect()}
     assert got == {"a": "late", "c": "C", "d": "D", "e": "E"}
     assert [(r.bbb_url, r._id) for r in res.deleted.collect()] == [("u1", "b")]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_validate_items_against_sql(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same(q.run_validate_items(spark, folder), folder, q.VALIDATE_ITEMS_SQL)
+
+
+def test_validate_items_rules(spark):
+    # crawl items made up for the test
+    base = {f.name: None for f in schemas.PRO_PATCHES.fields}
+    rows = []
+    for pid, present, name, zip_code in [
+            (1, ["company_name", "zip_code"], "Acme", "78701"),
+            (2, ["company_name", "zip_code"], "Acme", "787"),
+            (3, ["zip_code"], "Acme", "78701"),
+            (4, ["company_name"], "None", None),
+            (5, ["company_name"], None, None),
+            (6, ["company_name"], "Zeta", "1234567")]:
+        r = dict(base, patch_id=pid, emitted_at=None, source="s", bbb_url="u",
+                 present_fields=present, company_name=name, zip_code=zip_code)
+        rows.append(tuple(r[f.name] for f in schemas.PRO_PATCHES.fields))
+    df = spark.createDataFrame(rows, schemas.PRO_PATCHES)
+    res = q.validate_items(df)
+    got = {r.patch_id: (r.present_fields, r.zip_code) for r in res.items.collect()}
+    assert got == {1: (["company_name", "zip_code"], "78701"), 2: (["company_name"], None),
+                   6: (["company_name"], "1234567")}
+    assert {r.patch_id: r.reason for r in res.rejects.collect()} == {
+        3: "no_name", 4: "no_name", 5: "no_name"}
