@@ -135,3 +135,49 @@ def collapse_patches(target: DataFrame, patches: DataFrame, key: str = "bbb_url"
                            key, "left_anti")
     audit = _audit(applied.filter("_first"), key, fields)
     return PatchResult(table, audit, unmatched, deleted)
+
+
+@dataclass
+class UpsertResult:
+    table: DataFrame
+    inserted: DataFrame
+    updated_keys: DataFrame
+
+
+def _as_target_type(c: str, source: T.DataType, target: T.DataType) -> Column:
+    col = F.col(c)
+    if isinstance(target, T.ArrayType) and not isinstance(source, T.ArrayType):
+        return F.when(col.isNotNull(), F.array(col.cast(target.elementType))).cast(target)
+    return col.cast(target)
+
+
+def upsert_records(target: DataFrame, records: DataFrame, key: str = "bbb_url",
+                   id_col: str = "_id") -> UpsertResult:
+    """Upsert whole records by ``key``.
+
+    Every target row with a record's key takes the record's non-NULL fields
+    (a NULL in a record means "not found" and keeps the stored value); a key
+    no target row holds becomes a new row whose id is derived from the key
+    (the first 24 hex digits of its SHA-256), so a rerun inserts the same
+    ids. Records are reduced to one per key first (the smallest), so the
+    result does not depend on their order."""
+    fields = [c for c in records.columns if c != key and c in target.columns and c != id_col]
+    types = {f.name: f.dataType for f in target.schema.fields}
+    rtypes = {f.name: f.dataType for f in records.schema.fields}
+    recs = (records.filter(F.col(key).isNotNull())
+            .select(key, *[_as_target_type(c, rtypes[c], types[c]).alias(c) for c in fields])
+            .groupBy(key).agg(F.min(F.struct(*fields)).alias("_r")))
+    keys = target.select(key).filter(F.col(key).isNotNull()).distinct()
+    j = target.join(recs, key, "left")
+    updated = j.select(*[
+        F.coalesce(F.col(f"_r.{c}"), F.col(c)).alias(c) if c in fields else F.col(c)
+        for c in target.columns])
+    new = recs.join(keys, key, "left_anti")
+    inserted = new.select(*[
+        F.substring(F.sha2(F.col(key), 256), 1, 24).cast(types[c]).alias(c) if c == id_col
+        else F.col(key).alias(c) if c == key
+        else F.col(f"_r.{c}").alias(c) if c in fields
+        else F.lit(None).cast(types[c]).alias(c)
+        for c in target.columns])
+    updated_keys = recs.select(key).join(keys, key, "left_semi")
+    return UpsertResult(updated.unionByName(inserted), inserted, updated_keys)

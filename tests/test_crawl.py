@@ -109,3 +109,22 @@ def test_build_corpus_skips_stored_sites(spark, odd):
     first = C.build_corpus(pros, pages)
     assert first.count() > 0
     assert C.build_corpus(pros, pages, stored=first).count() == 0
+
+
+def test_discover_jobs_upsert_into_pros(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pros = read_table(spark, folder, "pros")
+    pages = read_table(spark, folder, "crawl_pages")
+    listing = C.discover_listings(read_table(spark, folder, "seeds"), pages, pros)
+    franchise = C.discover_franchises(pros, pages)
+    n = pros.count()
+    known = {r.bbb_url for r in pros.select("bbb_url").collect()}
+    for records, table in [(listing.records, listing.pros),
+                           (franchise.found.withColumnRenamed("profile_url", "bbb_url"),
+                            franchise.pros)]:
+        urls = {r.bbb_url for r in records.select("bbb_url").collect()}
+        assert urls
+        rows = table.collect()
+        assert len(rows) == n + len(urls - known)
+        assert urls <= {r.bbb_url for r in rows}
+        assert len({r._id for r in rows}) == len(rows)

@@ -106,3 +106,26 @@ def test_validate_items_rules(spark):
                    6: (["company_name"], "1234567")}
     assert {r.patch_id: r.reason for r in res.rejects.collect()} == {
         3: "no_name", 4: "no_name", 5: "no_name"}
+
+
+def test_upsert_records(spark):
+    from listwright.operators.patch import upsert_records
+    # documents and records made up for the test
+    pros = spark.createDataFrame(
+        [("p1", "u1", "Old", None, ["a.png"]), ("p2", "u1", "Old", "1", None),
+         ("p3", "u2", "Keep", "2", None), ("p4", None, "NoUrl", None, None)],
+        "_id string, bbb_url string, company_name string, phone_no string, "
+        "pro_logo array<string>")
+    records = spark.createDataFrame(
+        [("u1", "New", None, "b.png"), ("u9", "Fresh", "9", None), ("u9", "Zed", "9", None),
+         (None, "Lost", None, None)],
+        "bbb_url string, company_name string, phone_no string, pro_logo string")
+    res = upsert_records(pros, records)
+    got = {(r._id, r.bbb_url): (r.company_name, r.phone_no, r.pro_logo)
+           for r in res.table.collect()}
+    import hashlib
+    new_id = hashlib.sha256(b"u9").hexdigest()[:24]
+    assert got == {("p1", "u1"): ("New", None, ["b.png"]), ("p2", "u1"): ("New", "1", ["b.png"]),
+                   ("p3", "u2"): ("Keep", "2", None), ("p4", None): ("NoUrl", None, None),
+                   (new_id, "u9"): ("Fresh", "9", None)}
+    assert [r.bbb_url for r in res.updated_keys.collect()] == ["u1"]
