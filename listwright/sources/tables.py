@@ -1,9 +1,10 @@
-"""Scans of the directory tables with explicit schemas.
+"""Scans and writes of the directory tables.
 
 Every reader takes the folder that holds the table snapshots; the snapshot of
 table ``name`` lives at ``{folder}/{name}.parquet`` (a file or a folder of
 part files). Filters and projections applied afterwards are pushed into the
-Parquet scan by Catalyst.
+Parquet scan by Catalyst. Writers never replace an existing snapshot: a job's
+new table goes to a new folder, and appended rows become new part files.
 """
 
 from __future__ import annotations
@@ -24,6 +25,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` as the new snapshot of table ``name`` under ``folder``.
+
+    Fails if that snapshot exists, so a job never overwrites the table it
+    read; the columns are put in the declared order of the table."""
+    path = table_path(folder, name)
+    columns = [f.name for f in schemas.TABLES[name].fields] if name in schemas.TABLES \
+        else df.columns
+    df.select(*columns).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def append_table(df: DataFrame, folder: str, name: str) -> str:
+    """Add ``df``'s rows to table ``name`` (a folder of part files) as new
+    part files; the rows already there are not rewritten."""
+    path = table_path(folder, name)
+    columns = [f.name for f in schemas.TABLES[name].fields] if name in schemas.TABLES \
+        else df.columns
+    df.select(*columns).write.mode("append").parquet(path)
+    return path
+
+
 def read_pros(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pros")
 
