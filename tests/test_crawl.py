@@ -128,3 +128,39 @@ def test_discover_jobs_upsert_into_pros(spark):
         assert len(rows) == n + len(urls - known)
         assert urls <= {r.bbb_url for r in rows}
         assert len({r._id for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_refresh_profiles_against_python(spark, which):
+    from listwright import schemas
+    folder, rows = _pages(spark, which)
+    pros = read_table(spark, folder, "pros").collect()
+    latest = _latest(rows)
+    by_norm = _latest(rows, key=lambda r: _strip(r.url))
+    selected = [p for p in pros if p.in_production is not True and p.bbb_url is not None
+                and p.bbb_url.startswith(schemas.BUREAU_HOST)]
+    counts = {}
+    for p in selected:
+        counts[p.bbb_url] = counts.get(p.bbb_url, 0) + 1
+    qualifying = {u for u, n in counts.items() if n >= 2 and u in latest}
+    keep = {}
+    for p in pros:
+        if p.bbb_url in qualifying:
+            keep[p.bbb_url] = min(keep.get(p.bbb_url, p._id), p._id)
+    want = {}
+    for p in pros:
+        row = p.asDict()
+        if p.bbb_url in qualifying:
+            if p._id != keep[p.bbb_url]:
+                continue
+            page = latest[p.bbb_url]
+            fields = X.profile_fields(H.parse(page.html), page.url)
+            row.update({k: fields[k] for k in C.REFRESHED})
+            site = by_norm.get(_strip(row["pro_url"])) if row["pro_url"] else None
+            if site is not None:
+                row["pro_logo"] = X.site_logos(H.parse(site.html), site.url)
+        want[p._id] = row
+    got = {r._id: r.asDict() for r in C.run_refresh_profiles(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert {k: v for k, v in got.items() if v != want[k]} == {}
+    assert qualifying
