@@ -164,3 +164,15 @@ def test_refresh_profiles_against_python(spark, which):
     assert got.keys() == want.keys()
     assert {k: v for k, v in got.items() if v != want[k]} == {}
     assert qualifying
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_ingest_and_latest_pages_against_sql(spark, which):
+    from listwright.plans import pages as P
+    from oracle import assert_same
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same(P.run_ingest_pages(spark, folder), folder, P.INGEST_PAGES_SQL)
+    assert_same(P.run_latest_pages(spark, folder), folder, P.LATEST_PAGES_SQL)
+    res = P.ingest_pages(read_table(spark, folder, "crawl_pages"))
+    n = read_table(spark, folder, "crawl_pages").count()
+    assert res.good.count() + res.quarantine.count() == n
