@@ -16,8 +16,14 @@ key only:
   arrival gets the k-th chain position that is not taken. Arrival ranks and
   free positions are numbered with distributed range-partitioned ranks, so a
   name shared by a large part of the rows is spread over many tasks;
-* the remaining groups (several colliding names) are walked in order inside
-  one pandas task per group (``cogroup().applyInPandas``).
+* groups where one digit-free name arrives many times next to a few other
+  colliding names: the other arrivals are walked in one pandas task that
+  sees the busy name only as counts (how many of its arrivals come before
+  each other arrival, from a distributed rank) and its chain as positions;
+  the busy name's own arrivals then take, in closed form, the chain
+  positions left free by taken slugs and by the other arrivals;
+* the remaining groups are walked in order inside one pandas task per group
+  (``cogroup().applyInPandas``).
 
 A walk that leaves its key (very short or digit-heavy names) is detected;
 only the coarser-key groups that contain such a walk are settled again at
@@ -27,6 +33,7 @@ walk and a single odd name never pulls the whole run into one task.
 
 from __future__ import annotations
 
+import bisect
 import re
 
 import pandas as pd
@@ -42,6 +49,9 @@ CUT_LEN = 28
 _LETTER_CLASS = "A-z"
 # Chain positions generated per task when a name arrives many times.
 POSITION_BLOCK = 4096
+# Arrivals of one name from which a group with other names stops being
+# walked whole and the name is settled in closed form beside the others.
+HOT_MIN_ARRIVALS = 10_000
 # Chain-key lengths, finest first; 30 letters is the whole of any slug.
 _KEY_LEVELS = (30, 12, 4, 0)
 
@@ -169,20 +179,28 @@ def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame
                   F.min("base").alias("_b"))
              .join(taken_n, "_k", "left")
              .withColumn("_p", F.coalesce("_p", F.lit(0))))
+    busiest = (r.groupBy("_k", "base").agg(F.count(F.lit(1)).alias("_c"))
+               .groupBy("_k").agg(F.max_by("base", F.struct("_c", "base")).alias("_hb"),
+                                  F.max("_c").alias("_hc")))
+    stats = stats.join(busiest, "_k")
     is_clean = (F.col("_n") == F.col("_nd")) & ~F.col("_any_taken")
-    # one digit-free name whose chain fits in 30 characters up to position n + p
-    is_single = (~is_clean & (F.col("_nd") == 1) & ~F.col("_b").rlike("[0-9]")
-                 & (F.length("_b") + 1 + F.length((F.col("_n") + F.col("_p")).cast("string"))
-                    <= MAX_LEN))
+    # a digit-free name whose chain fits in 30 characters up to position n + p
+    fits = ~F.col("_hb").rlike("[0-9]") & (
+        F.length("_hb") + 1 + F.length((F.col("_n") + F.col("_p")).cast("string")) <= MAX_LEN)
+    is_single = ~is_clean & (F.col("_nd") == 1) & fits
+    is_hot = ~is_clean & (F.col("_nd") > 1) & (F.col("_hc") >= HOT_MIN_ARRIVALS) & fits
     kind = stats.select("_k", F.when(is_clean, F.lit("clean"))
-                        .when(is_single, F.lit("single")).otherwise(F.lit("walk")).alias("_kind"),
-                        "_n", "_p")
+                        .when(is_single, F.lit("single")).when(is_hot, F.lit("hot"))
+                        .otherwise(F.lit("walk")).alias("_kind"),
+                        "_n", "_p", "_hb", "_hc")
     r = r.join(kind, "_k").checkpoint(eager=True)
     present = {row._kind for row in r.select("_kind").distinct().collect()}
     parts = [r.filter(F.col("_kind") == "clean").select(
         "_row", "base", F.col("base").alias("slug"), F.lit(False).alias("escaped"))]
     if "single" in present:
         parts.append(_settle_single_names(r.filter(F.col("_kind") == "single"), t))
+    if "hot" in present:
+        parts.append(_settle_hot_groups(r.filter(F.col("_kind") == "hot"), t, level))
     if "walk" in present:
         busy = r.filter(F.col("_kind") == "walk").select("_row", "base", "_ord", "_k")
         busy_taken = t.join(busy.select("_k").distinct(), "_k", "left_semi")
@@ -195,13 +213,98 @@ def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame
     return out
 
 
+def _settle_hot_groups(r: DataFrame, taken: DataFrame, level: int) -> DataFrame:
+    """Groups with a busy digit-free name ``_hb`` and a few other names."""
+    ranked = _rank_in_group(r.select("_row", "base", "_ord", "_k", "_hb"),
+                            ["_k", "_ord", "_row"], "_gp")
+    is_hot = F.col("base") == F.col("_hb")
+    others = ranked.filter(~is_hot)
+    others_taken = taken.join(others.select("_k").distinct(), "_k", "left_semi")
+    walked = (others.groupBy("_k").cogroup(others_taken.groupBy("_k"))
+              .applyInPandas(_walk_beside_hot(level), "_row string, base string, slug string, "
+                             "escaped boolean, _k string")
+              .checkpoint(eager=True))
+    escaped_keys = (walked.filter("escaped").select("_k").distinct()
+                    .withColumn("_esc", F.lit(True)))
+    busy = (ranked.filter(is_hot).join(r.select("_row", "_n", "_p", "_hc"), "_row")
+            .select("_row", "base", "_ord", "_k", F.col("_hc").alias("_n"),
+                    (F.col("_p") + F.col("_n") - F.col("_hc")).alias("_p")))
+    blocked = taken.select("_k", "slug").unionByName(walked.select("_k", "slug"))
+    settled = (_settle_single_names(busy, blocked, with_key=True)
+               .join(escaped_keys, "_k", "left")
+               .select("_row", "base", "slug", F.coalesce("_esc", F.lit(False)).alias("escaped")))
+    return walked.drop("_k").unionByName(settled)
+
+
+def _walk_beside_hot(level: int):
+    def walk(others: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
+        cols = ["_row", "base", "slug", "escaped", "_k"]
+        if others.empty:
+            return pd.DataFrame({c: pd.Series([], dtype="bool" if c == "escaped" else "string")
+                                 for c in cols})
+        key, hot = others["_k"].iloc[0], others["_hb"].iloc[0]
+        on_chain = re.compile(re.escape(hot) + r"-([1-9][0-9]*)\Z")
+
+        def position(s: str):
+            if s == hot:
+                return 0
+            m = on_chain.match(s)
+            return int(m.group(1)) if m else None
+
+        taken_set = set(taken["slug"].tolist())
+        blocked = sorted({p for p in map(position, taken_set) if p is not None})
+        blocked_set, assigned = set(blocked), set()
+        state = {"pointer": -1}    # every chain position <= pointer is used
+
+        def advance(n: int) -> None:
+            while n > 0:
+                i = bisect.bisect_right(blocked, state["pointer"])
+                gap = blocked[i] - state["pointer"] - 1 if i < len(blocked) else n
+                if n <= gap:
+                    state["pointer"] += n
+                    return
+                n -= gap
+                state["pointer"] = blocked[i]
+
+        def used(s: str) -> bool:
+            p = position(s)
+            if p is not None:
+                return p <= state["pointer"] or p in blocked_set
+            return s in taken_set or s in assigned
+
+        ordered = others.sort_values("_gp", kind="stable")
+        last: dict[str, str] = {}
+        slugs, escaped, hot_done = [], False, 0
+        for i, (base, gp) in enumerate(zip(ordered["base"].tolist(), ordered["_gp"].tolist())):
+            hot_before = int(gp) - i
+            advance(hot_before - hot_done)
+            hot_done = hot_before
+            cand = last.get(base, base)
+            while used(cand):
+                cand = successor_py(cand)
+                if chain_key_py(cand, level) != key:
+                    escaped = True
+            p = position(cand)
+            if p is not None:
+                bisect.insort(blocked, p)
+                blocked_set.add(p)
+            else:
+                assigned.add(cand)
+            last[base] = cand
+            slugs.append(cand)
+        return pd.DataFrame({"_row": ordered["_row"].astype(str).tolist(),
+                             "base": ordered["base"].tolist(), "slug": slugs,
+                             "escaped": [escaped] * len(slugs), "_k": [key] * len(slugs)})
+    return walk
+
+
 def _chain_slug(base, pos) -> Column:
     """Position ``pos`` on the chain of a digit-free base: the base itself,
     then base-1, base-2, ..."""
     return F.when(pos == 0, base).otherwise(F.concat(base, F.lit("-"), pos.cast("string")))
 
 
-def _settle_single_names(r: DataFrame, taken: DataFrame) -> DataFrame:
+def _settle_single_names(r: DataFrame, taken: DataFrame, with_key: bool = False) -> DataFrame:
     """Closed-form walk of groups holding one name ``b`` (rows with _k, base,
     _ord, _n, _p): the i-th arrival (0-based, in _ord order) gets the i-th
     position of b's chain whose slug is not taken."""
@@ -219,8 +322,9 @@ def _settle_single_names(r: DataFrame, taken: DataFrame) -> DataFrame:
             .join(taken.select("_k", "slug"), ["_k", "slug"], "left_anti"))
     free_rank = _rank_in_group(free.select("_k", "slug", "_pos"), ["_k", "_pos"], "_i")
     arrivals = _rank_in_group(r.select("_row", "base", "_k", "_ord"), ["_k", "_ord", "_row"], "_i")
-    return (arrivals.join(free_rank.select("_k", "_i", "slug"), ["_k", "_i"])
-            .select("_row", "base", "slug", F.lit(False).alias("escaped")))
+    out = arrivals.join(free_rank.select("_k", "_i", "slug"), ["_k", "_i"])
+    keep = ["_row", "base", "slug", F.lit(False).alias("escaped")] + (["_k"] if with_key else [])
+    return out.select(*keep)
 
 
 def _rank_in_group(df: DataFrame, order: list[str], out_col: str) -> DataFrame:

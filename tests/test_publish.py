@@ -118,6 +118,27 @@ def test_assign_slugs_random_against_walk(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", [4, 5, 6, 7])
+def test_assign_slugs_busy_name_beside_others(spark, monkeypatch, seed):
+    monkeypatch.setattr(S, "HOT_MIN_ARRIVALS", 5)
+    monkeypatch.setattr(S, "POSITION_BLOCK", 16)
+    rnd = random.Random(seed)
+    # a made-up chain name arriving often, next to numbered variants of it
+    vocab = ["acme", "acme-2", "acme-5", "acme-1-1", "acme-co", "acme9", "ac-me", "zeta",
+             "zeta-3", "b" * 27]
+    weights = [60, 4, 3, 2, 3, 2, 2, 10, 2, 5]
+    bases = rnd.choices(vocab, weights, k=300)
+    rows = [(f"{rnd.randrange(10 ** 6):06d}-{i}", b) for i, b in enumerate(bases)]
+    taken = rnd.sample(["acme", "acme-1", "acme-3", "acme-4", "acme-7", "acme-40", "acme-02",
+                        "zeta", "zeta-1", "acme-co", "b" * 27], 7)
+    new = spark.createDataFrame(rows, "_id string, base string")
+    tdf = spark.createDataFrame([(t,) for t in taken], "slug string")
+    got = {r._id: r.slug for r in S.assign_slugs(new, tdf, "_id", "base", "_id").collect()}
+    order = sorted(rows)
+    want = dict(zip([r[0] for r in order], _sequential([r[1] for r in order], taken)))
+    assert got == want
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_new_company_ids(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
