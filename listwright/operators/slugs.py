@@ -11,8 +11,8 @@ key only:
 
 * groups whose bases are all distinct and untaken keep their bases, with no
   Python at all;
-* groups holding one digit-free name, however many times it arrives, follow
-  that name's chain in closed form (``b``, ``b-1``, ``b-2``, ...): the k-th
+* groups holding one digit-free name that arrives many times follow that
+  name's chain in closed form (``b``, ``b-1``, ``b-2``, ...): the k-th
   arrival gets the k-th chain position that is not taken. Arrival ranks and
   free positions are numbered with distributed range-partitioned ranks, so a
   name shared by a large part of the rows is spread over many tasks;
@@ -41,6 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.operators.ids import dense_rank_in_order
+from listwright.operators.joins import broadcast_if_small
 from listwright.session import checkpoint_root, ship_package
 
 MAX_LEN = 30
@@ -49,8 +50,8 @@ CUT_LEN = 28
 _LETTER_CLASS = "A-z"
 # Chain positions generated per task when a name arrives many times.
 POSITION_BLOCK = 4096
-# Arrivals of one name from which a group with other names stops being
-# walked whole and the name is settled in closed form beside the others.
+# Arrivals of one name from which its group stops being walked whole in one
+# task: the name is settled in closed form (alone or beside the others).
 HOT_MIN_ARRIVALS = 10_000
 # Chain-key lengths, finest first; 30 letters is the whole of any slug.
 _KEY_LEVELS = (30, 12, 4, 0)
@@ -175,8 +176,7 @@ def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame
     taken_n = t.groupBy("_k").agg(F.count(F.lit(1)).alias("_p"))
     stats = (r.join(hit, "base", "left").groupBy("_k")
              .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("base").alias("_nd"),
-                  F.max(F.coalesce("_taken", F.lit(False))).alias("_any_taken"),
-                  F.min("base").alias("_b"))
+                  F.max(F.coalesce("_taken", F.lit(False))).alias("_any_taken"))
              .join(taken_n, "_k", "left")
              .withColumn("_p", F.coalesce("_p", F.lit(0))))
     busiest = (r.groupBy("_k", "base").agg(F.count(F.lit(1)).alias("_c"))
@@ -187,13 +187,16 @@ def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame
     # a digit-free name whose chain fits in 30 characters up to position n + p
     fits = ~F.col("_hb").rlike("[0-9]") & (
         F.length("_hb") + 1 + F.length((F.col("_n") + F.col("_p")).cast("string")) <= MAX_LEN)
-    is_single = ~is_clean & (F.col("_nd") == 1) & fits
-    is_hot = ~is_clean & (F.col("_nd") > 1) & (F.col("_hc") >= HOT_MIN_ARRIVALS) & fits
+    # busy names only; a small group is cheaper to walk in one task
+    busy_name = (F.col("_hc") >= HOT_MIN_ARRIVALS) & fits
+    is_single = ~is_clean & (F.col("_nd") == 1) & busy_name
+    is_hot = ~is_clean & (F.col("_nd") > 1) & busy_name
     kind = stats.select("_k", F.when(is_clean, F.lit("clean"))
                         .when(is_single, F.lit("single")).when(is_hot, F.lit("hot"))
                         .otherwise(F.lit("walk")).alias("_kind"),
-                        "_n", "_p", "_hb", "_hc")
-    r = r.join(kind, "_k").checkpoint(eager=True)
+                        "_n", "_p", "_hb", "_hc").checkpoint(eager=True)
+    # one row per key; broadcast when small so a busy key is not one join task
+    r = r.join(broadcast_if_small(kind), "_k").checkpoint(eager=True)
     present = {row._kind for row in r.select("_kind").distinct().collect()}
     parts = [r.filter(F.col("_kind") == "clean").select(
         "_row", "base", F.col("base").alias("slug"), F.lit(False).alias("escaped"))]
@@ -226,9 +229,11 @@ def _settle_hot_groups(r: DataFrame, taken: DataFrame, level: int) -> DataFrame:
               .checkpoint(eager=True))
     escaped_keys = (walked.filter("escaped").select("_k").distinct()
                     .withColumn("_esc", F.lit(True)))
-    busy = (ranked.filter(is_hot).join(r.select("_row", "_n", "_p", "_hc"), "_row")
-            .select("_row", "base", "_ord", "_k", F.col("_hc").alias("_n"),
-                    (F.col("_p") + F.col("_n") - F.col("_hc")).alias("_p")))
+    # one row per busy group: at most (rows / HOT_MIN_ARRIVALS) of them
+    groups = r.select("_k", F.col("_hc").alias("_n"),
+                      (F.col("_p") + F.col("_n") - F.col("_hc")).alias("_p")).distinct()
+    busy = (ranked.filter(is_hot).join(broadcast_if_small(groups), "_k")
+            .select("_row", "base", "_ord", "_k", "_n", "_p"))
     blocked = taken.select("_k", "slug").unionByName(walked.select("_k", "slug"))
     settled = (_settle_single_names(busy, blocked, with_key=True)
                .join(escaped_keys, "_k", "left")
@@ -331,6 +336,6 @@ def _rank_in_group(df: DataFrame, order: list[str], out_col: str) -> DataFrame:
     """0-based rank of each row inside its ``order[0]`` group, following the
     remaining order columns, without a per-group window."""
     ranked = dense_rank_in_order(df, order, "_g", start=0)
-    first = ranked.groupBy(order[0]).agg(F.min("_g").alias("_g0"))
+    first = broadcast_if_small(ranked.groupBy(order[0]).agg(F.min("_g").alias("_g0")))
     return (ranked.join(first, order[0])
             .withColumn(out_col, F.col("_g") - F.col("_g0")).drop("_g", "_g0"))

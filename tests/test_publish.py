@@ -82,6 +82,7 @@ def test_assign_slugs_collisions(spark):
 @pytest.mark.parametrize("block", [4096, 7])
 def test_assign_slugs_one_name_many_times(spark, monkeypatch, block):
     monkeypatch.setattr(S, "POSITION_BLOCK", block)
+    monkeypatch.setattr(S, "HOT_MIN_ARRIVALS", 3)
     # one made-up chain name arriving many times, with parts of its chain taken
     names = [("acme-plumbing", 300), ("acme-plumbing-co", 3), ("zeta", 1), ("zeta-2", 1)]
     rows, i = [], 0
@@ -99,8 +100,10 @@ def test_assign_slugs_one_name_many_times(spark, monkeypatch, block):
     assert got == want
 
 
+@pytest.mark.parametrize("hot_min", [10_000, 4])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_assign_slugs_random_against_walk(spark, seed):
+def test_assign_slugs_random_against_walk(spark, monkeypatch, seed, hot_min):
+    monkeypatch.setattr(S, "HOT_MIN_ARRIVALS", hot_min)
     rnd = random.Random(seed)
     # made-up names: short, numbered and long ones collide and leave their keys
     vocab = ["ab", "ab-1", "a1", "b9", "x" * 28, "x" * 27 + "9", "y" * 29 + "9", "hot-name",
