@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # HTML rows are large; keep Arrow batches to pandas small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    # Stream state (seen patch ids, seen URLs) grows with the stream: keep it
+    # in RocksDB on local disk and checkpoint only the changes of each batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
