@@ -1,9 +1,13 @@
 """Count crawl items per UTC day and source as they stream in.
 
-Re-deliveries are removed with the stream's own de-duplication state on
-``patch_id`` (exact, so late copies never count twice). Counts and the
-distinct-key sets per (day, source) are carried as snapshot tables merged
-batch by batch, so every late item is added to its day whatever its delay.
+Two streaming queries read the same item files, each with its own
+checkpoint. One drops re-delivered items with the stream's de-duplication
+state on ``patch_id`` and adds each batch's counts to a small (day, source)
+count table. The other keeps only the first (day, source, bbb_url) it sees
+(copies of an item share all three) and adds the number of new keys per
+(day, source). The growing state (seen patch ids, seen keys) lives in the
+state store; every batch writes only the small count tables, and a late
+item is added to its day whatever its delay.
 """
 
 from __future__ import annotations
@@ -17,43 +21,52 @@ from listwright.streaming.common import (
 )
 
 
+def _add_counts(spark: SparkSession, log: BatchLog, name: str, batch_id: int,
+                counts: DataFrame) -> None:
+    """Add ``counts`` (day, source, sums) to the previous table ``name``."""
+    measures = [c for c in counts.columns if c not in ("day", "source")]
+    prev = log.path_before(name, batch_id)
+    if prev is not None:
+        counts = (spark.read.parquet(prev).unionByName(counts).groupBy("day", "source")
+                  .agg(*[F.sum(c).alias(c) for c in measures]))
+    path = log.new_path(name, batch_id)
+    counts.write.parquet(path)
+    log.record(batch_id, name, path)
+
+
 def stream_patch_counts(spark: SparkSession, patches_stream: DataFrame,
                         state_dir: str) -> DataFrame:
     checkpoint_root(spark)
+    root = state_dir.rstrip("/")
     log = BatchLog(spark, state_dir)
-    unique = patches_stream.dropDuplicates(["patch_id"])
+    items = patches_stream.select("patch_id", utc_day("emitted_at").alias("day"), "source",
+                                  "bbb_url")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(utc_day("emitted_at").alias("day"), "source", "bbb_url")
-        counts = b.groupBy("day", "source").agg(
+    def count_items(batch: DataFrame, batch_id: int) -> None:
+        _add_counts(spark, log, "counts", batch_id, batch.groupBy("day", "source").agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("bbb_url").isNull().cast("long")).alias("n_null_key"))
-        keys = b.filter(F.col("bbb_url").isNotNull()).select("day", "source", "bbb_url")
-        prev_c = log.path_before("counts", batch_id)
-        prev_k = log.path_before("keys", batch_id)
-        if prev_c is not None:
-            counts = (spark.read.parquet(prev_c).unionByName(counts)
-                      .groupBy("day", "source")
-                      .agg(F.sum("n").alias("n"), F.sum("n_null_key").alias("n_null_key")))
-        if prev_k is not None:
-            keys = spark.read.parquet(prev_k).unionByName(keys)
-        keys = keys.distinct()
-        for name, df in (("counts", counts), ("keys", keys)):
-            path = log.new_path(name, batch_id)
-            df.write.parquet(path)
-            log.record(batch_id, name, path)
+            F.sum(F.col("bbb_url").isNull().cast("long")).alias("n_null_key")))
+
+    def count_new_keys(batch: DataFrame, batch_id: int) -> None:
+        _add_counts(spark, log, "key_counts", batch_id, batch.groupBy("day", "source").agg(
+            F.count(F.lit(1)).alias("n_keys")))
 
-    run_available(unique, handle, f"{state_dir.rstrip('/')}/_checkpoint")
-    c, k = log.latest("counts"), log.latest("keys")
+    run_available(items.dropDuplicates(["patch_id"]), count_items, f"{root}/_checkpoint")
+    new_keys = (items.filter(F.col("bbb_url").isNotNull())
+                .select("day", "source", "bbb_url").dropDuplicates())
+    run_available(new_keys, count_new_keys, f"{root}/_checkpoint_keys")
+    c, k = log.latest("counts"), log.latest("key_counts")
     if c is None:
         return spark.createDataFrame(
             [], "day date, source string, n bigint, n_keys bigint, n_null_key bigint")
-    n_keys = spark.read.parquet(k).groupBy("day", "source").agg(
-        F.count(F.lit(1)).alias("n_keys"))
-    return (spark.read.parquet(c).join(n_keys, ["day", "source"], "left")
-            .select("day", "source", F.col("n").cast("bigint"),
-                    F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys"),
-                    F.col("n_null_key").cast("bigint")))
+    counts = spark.read.parquet(c)
+    if k is not None:
+        counts = counts.join(spark.read.parquet(k), ["day", "source"], "left")
+    else:
+        counts = counts.withColumn("n_keys", F.lit(None).cast("bigint"))
+    return counts.select("day", "source", F.col("n").cast("bigint"),
+                         F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys"),
+                         F.col("n_null_key").cast("bigint"))
 
 
 def run_stream_patch_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,23 @@ def test_profile_stream_equals_batch(spark, sf001):
     good = P.ingest_pages(pages).good.withColumn("http_status", P.F.lit(200))
     want = P.profile_fields_with_fetch(good).select(*profile_stream.OUT)
     assert rows_of_spark(got.select(*profile_stream.OUT)) == rows_of_spark(want)
+
+
+def test_patch_counts_restart_and_redelivery(spark, odd):
+    """Items in three files of random order (copies land in different
+    batches), then a restart after the whole table is delivered once more:
+    nothing counts twice."""
+    from pyspark.sql import functions as F
+
+    patches = read_table(spark, odd, "pro_patches")
+    src = tempfile.mkdtemp(prefix="patches-", dir="/tmp")
+    folder = f"{src}/pro_patches.parquet"
+    (patches.withColumn("_r", F.rand(11)).repartitionByRange(3, "_r").drop("_r")
+     .write.parquet(folder))
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
+    patch_counts.stream_patch_counts(spark, stream, state)
+    patches.coalesce(1).write.mode("append").parquet(folder)
+    stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
+    got = patch_counts.stream_patch_counts(spark, stream, state)
+    assert_same(got, odd, patch_counts.PATCH_COUNTS_SQL)
