@@ -72,9 +72,10 @@ class BatchLog:
         return max(rows, key=lambda r: (r.batch_id, r.written_at)).path
 
 
-def run_available(stream: DataFrame, handle_batch, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handle_batch, checkpoint: str,
+                  output_mode: str = "append") -> None:
     """Process everything available now through ``handle_batch`` and stop."""
-    q = (stream.writeStream.foreachBatch(handle_batch)
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

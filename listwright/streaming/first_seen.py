@@ -1,10 +1,13 @@
 """Pass on only the first item seen for each profile URL.
 
 "First" is by event time: the smallest ``emitted_at`` (then ``patch_id``),
-so an item that arrives late but was emitted earliest still wins. The seen
-set is a keyed snapshot table merged batch by batch (a min per key, which
-re-delivered rows cannot change); with ``allowed_lateness`` the stream also
-drops re-deliveries inside a watermark so its in-memory state stays bounded.
+so an item that arrives late but was emitted earliest still wins. The
+stream keeps the current first item per URL as aggregation state in the
+state store and, batch by batch, appends only the URLs whose first item the
+batch touched to a change table; the answer is the earliest row per URL in
+that table. Re-delivered items and re-run batches add rows that cannot
+change the earliest one. With ``allowed_lateness`` re-deliveries are also
+dropped inside a watermark, so that part of the state stays bounded.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.session import checkpoint_root
-from listwright.streaming.common import BatchLog, fresh_state_dir, run_available, stream_table
+from listwright.streaming.common import fresh_state_dir, run_available, stream_table
 
 OUT = ["bbb_url", "patch_id", "emitted_at", "source"]
 
 
 def first_per_url(items: DataFrame) -> DataFrame:
-    order = F.struct("emitted_at", "patch_id")
+    """Earliest item per URL by (emitted_at, patch_id)."""
     row = F.struct("patch_id", "emitted_at", "source")
+    order = F.struct("emitted_at", "patch_id")
     return (items.filter(F.col("bbb_url").isNotNull()).groupBy("bbb_url")
             .agg(F.min_by(row, order).alias("r"))
             .select("bbb_url", "r.patch_id", "r.emitted_at", "r.source"))
@@ -29,26 +33,23 @@ def first_per_url(items: DataFrame) -> DataFrame:
 def stream_first_seen(spark: SparkSession, patches_stream: DataFrame, state_dir: str,
                       allowed_lateness: str | None = None) -> DataFrame:
     checkpoint_root(spark)
-    log = BatchLog(spark, state_dir)
+    root = state_dir.rstrip("/")
+    changes_path = f"{root}/changes"
+    items = patches_stream.filter(F.col("bbb_url").isNotNull()).select(*OUT)
     if allowed_lateness:
-        patches_stream = (patches_stream.withWatermark("emitted_at", allowed_lateness)
-                          .dropDuplicatesWithinWatermark(["patch_id"]))
+        items = (items.withWatermark("emitted_at", allowed_lateness)
+                 .dropDuplicatesWithinWatermark(["patch_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = first_per_url(batch.select(*OUT))
-        prev = log.path_before("seen", batch_id)
-        if prev is not None:
-            seen = first_per_url(spark.read.parquet(prev).unionByName(seen))
-        path = log.new_path("seen", batch_id)
-        seen.write.parquet(path)
-        log.record(batch_id, "seen", path)
-
-    run_available(patches_stream, handle, f"{state_dir.rstrip('/')}/_checkpoint")
-    last = log.latest("seen")
-    if last is None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changes_path)
+
+    run_available(first_per_url(items), handle, f"{root}/_checkpoint", output_mode="update")
+    try:
+        changes = spark.read.parquet(changes_path)
+    except Exception:
         return spark.createDataFrame(
             [], "bbb_url string, patch_id bigint, emitted_at timestamp, source string")
-    return spark.read.parquet(last)
+    return first_per_url(changes.select(*OUT))
 
 
 def run_stream_first_seen_urls(spark: SparkSession, folder: str) -> DataFrame:

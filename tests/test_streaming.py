@@ -88,3 +88,23 @@ def test_patch_counts_restart_and_redelivery(spark, odd):
     stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
     got = patch_counts.stream_patch_counts(spark, stream, state)
     assert_same(got, odd, patch_counts.PATCH_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("lateness", [None, "3650 days"])
+def test_first_seen_restart_late_and_redelivered(spark, odd, lateness):
+    """Items in three files of random order, so early-emitted items arrive
+    late; a restart then sees the whole table once more."""
+    from pyspark.sql import functions as F
+
+    patches = read_table(spark, odd, "pro_patches")
+    src = tempfile.mkdtemp(prefix="patches-", dir="/tmp")
+    folder = f"{src}/pro_patches.parquet"
+    (patches.withColumn("_r", F.rand(5)).repartitionByRange(3, "_r").drop("_r")
+     .write.parquet(folder))
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
+    first_seen.stream_first_seen(spark, stream, state, lateness)
+    patches.coalesce(1).write.mode("append").parquet(folder)
+    stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
+    got = first_seen.stream_first_seen(spark, stream, state, lateness)
+    assert_same(got, odd, first_seen.FIRST_SEEN_SQL)
