@@ -1,8 +1,10 @@
 """Extract profile fields from crawled pages as they stream in.
 
 Pages that are not complete, successful profile fetches go to a quarantine
-table per batch. Good pages are parsed inside the micro-batch; the freshest
-fetch per URL is merged into a keyed snapshot batch by batch.
+table per batch. Good pages are parsed inside the micro-batch and the
+batch's freshest fetch per URL is appended to one profile table, so a batch
+writes only its own rows; the answer is the freshest row per URL of that
+table. A re-run batch appends equal rows, which cannot change the answer.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ def stream_profile_extract(spark: SparkSession, pages_stream: DataFrame,
                            state_dir: str) -> DataFrame:
     checkpoint_root(spark)
     log = BatchLog(spark, state_dir)
+    profiles_path = f"{state_dir.rstrip('/')}/profiles"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reason = F.when(F.col("page_type") != "profile", F.lit("page_type")) \
@@ -35,22 +38,18 @@ def stream_profile_extract(spark: SparkSession, pages_stream: DataFrame,
         log.record(batch_id, "quarantine", qpath)
         good = tagged.filter(F.col("_reason").isNull())
         fields = X.extract_profiles(good).select(*OUT)
-        prev = log.path_before("profiles", batch_id)
-        if prev is not None:
-            fields = spark.read.parquet(prev).unionByName(fields)
-        fresh = latest_per_key(fields, "url", ["fetched_at", "page_id"])
-        path = log.new_path("profiles", batch_id)
-        fresh.write.parquet(path)
-        log.record(batch_id, "profiles", path)
+        (latest_per_key(fields, "url", ["fetched_at", "page_id"])
+         .write.mode("append").parquet(profiles_path))
 
     run_available(pages_stream, handle, f"{state_dir.rstrip('/')}/_checkpoint")
-    last = log.latest("profiles")
-    if last is None:
+    try:
+        stored = spark.read.parquet(profiles_path)
+    except Exception:
         schema = ", ".join(
             ["url string", "page_id bigint", "fetched_at timestamp"]
             + [f"{f.name} {f.dataType.simpleString()}" for f in X.PROFILE_SCHEMA.fields])
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(last)
+    return latest_per_key(stored.select(*OUT), "url", ["fetched_at", "page_id"])
 
 
 def run_stream_profile_extract(spark: SparkSession, folder: str) -> DataFrame:

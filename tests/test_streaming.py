@@ -108,3 +108,24 @@ def test_first_seen_restart_late_and_redelivered(spark, odd, lateness):
     stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
     got = first_seen.stream_first_seen(spark, stream, state, lateness)
     assert_same(got, odd, first_seen.FIRST_SEEN_SQL)
+
+
+def test_profile_stream_restart_and_redelivery(spark, odd):
+    """Pages in three files of random order, then a restart that sees every
+    page once more: the result equals the batch extraction."""
+    from pyspark.sql import functions as F
+
+    pages = read_table(spark, odd, "crawl_pages")
+    src = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    folder = f"{src}/crawl_pages.parquet"
+    (pages.withColumn("_r", F.rand(3)).repartitionByRange(3, "_r").drop("_r")
+     .write.parquet(folder))
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    stream = stream_table(spark, src, "crawl_pages", max_files_per_trigger=1)
+    profile_stream.stream_profile_extract(spark, stream, state)
+    pages.coalesce(1).write.mode("append").parquet(folder)
+    stream = stream_table(spark, src, "crawl_pages", max_files_per_trigger=1)
+    got = profile_stream.stream_profile_extract(spark, stream, state)
+    good = P.ingest_pages(pages).good.withColumn("http_status", P.F.lit(200))
+    want = P.profile_fields_with_fetch(good).select(*profile_stream.OUT)
+    assert rows_of_spark(got.select(*profile_stream.OUT)) == rows_of_spark(want)
