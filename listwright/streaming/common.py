@@ -1,12 +1,13 @@
 """Shared pieces of the streaming jobs: sources, the batch log, run helpers.
 
-Streaming jobs keep their results as versioned snapshots: micro-batch ``N``
-reads the snapshot of batch ``N-1``, merges its own rows and writes a new
-snapshot under a fresh path; a small append-only log records which path
-holds batch ``N``. Nothing is overwritten or deleted, so a batch that is
-re-run after a failure simply writes an equal snapshot and the log points
-at the newest one. Together with the query checkpoint (which records the
-files already read) a stopped job restarts without loss or double work.
+Jobs that keep a result table per micro-batch (the patch upsert snapshots,
+the small count tables) write it under a fresh path: micro-batch ``N`` reads
+the table of batch ``N-1``, merges its own rows and writes a new one; a small
+append-only log records which path holds batch ``N``. Nothing is overwritten
+or deleted, so a batch that is re-run after a failure simply writes an equal
+table and the log points at the newest one. Together with the query
+checkpoint (which records the files already read and the state store) a
+stopped job restarts without loss or double work.
 """
 
 from __future__ import annotations
