@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from listwright.functions.lookup import INDUSTRY_NAMES
 from listwright.functions.text import word_set
+from listwright.session import checkpoint_root
 from listwright.sources.tables import read_table
 
 MISSING = ["None", "NoMatch", "nan"]
 
 
-def tokens(pros: DataFrame) -> DataFrame:
-    """(_id, token) features of each pro; a pro may have no tokens."""
+def token_array() -> F.Column:
+    """Distinct features of a pro: 'cat:' bureau category, 'ht:' directory
+    category, 'sub:' each subcategory, 'w:' each name word."""
     parts = F.concat(
         F.array(F.concat(F.lit("cat:"), F.col("bbb_category")),
                 F.concat(F.lit("ht:"), F.col("ht_category"))),
@@ -31,8 +33,12 @@ def tokens(pros: DataFrame) -> DataFrame:
                     lambda s: F.concat(F.lit("sub:"), s)),
         F.transform(F.coalesce(word_set("company_name"), F.array().cast("array<string>")),
                     lambda w: F.concat(F.lit("w:"), w)))
-    clean = F.array_distinct(F.filter(parts, lambda t: t.isNotNull()))
-    return pros.select("_id", F.explode(clean).alias("token"))
+    return F.array_distinct(F.filter(parts, lambda t: t.isNotNull()))
+
+
+def tokens(pros: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(_id, *keep, token) features of each pro; a pro may have no tokens."""
+    return pros.select("_id", *keep, F.explode(token_array()).alias("token"))
 
 
 @dataclass
@@ -42,13 +48,20 @@ class Model:
 
 
 def train(labelled: DataFrame) -> Model:
-    """labelled: (_id, label) joined to pros features."""
-    tok = tokens(labelled).join(labelled.select("_id", "label"), "_id")
-    token_counts = tok.groupBy("token", "label").agg(F.count(F.lit(1)).alias("c"))
-    vocab = tok.select("token").distinct().count()
-    docs = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-    totals = tok.groupBy("label").agg(F.count(F.lit(1)).alias("tokens"))
-    n_docs = labelled.count()
+    """labelled: pros with a ``label`` column.
+
+    The pros are read twice (token counts, document counts); the vocabulary
+    size and token totals come from the (token, label) count table, which is
+    checkpointed once and grows with the vocabulary only."""
+    checkpoint_root(labelled.sparkSession)
+    token_counts = (tokens(labelled, ("label",)).groupBy("token", "label")
+                    .agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True))
+    vocab = token_counts.select("token").distinct().count()
+    # one row per known industry: a bounded table
+    doc_rows = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("docs")).collect()
+    docs = labelled.sparkSession.createDataFrame(doc_rows, "label string, docs bigint")
+    n_docs = sum(r.docs for r in doc_rows)
+    totals = token_counts.groupBy("label").agg(F.sum("c").alias("tokens"))
     k = len(INDUSTRY_NAMES)
     stats = (docs.join(totals, "label", "left")
              .select("label",
@@ -60,10 +73,8 @@ def train(labelled: DataFrame) -> Model:
 def predict(model: Model, pros: DataFrame) -> DataFrame:
     """(_id, industry) for every row of ``pros``."""
     tok = tokens(pros)
-    n_tok = tok.groupBy("_id").agg(F.count(F.lit(1)).alias("n"))
-    base = (pros.select("_id").join(n_tok, "_id", "left")
-            .select("_id", F.coalesce("n", F.lit(0)).alias("n"),
-                    F.explode(F.array(*[F.lit(x) for x in INDUSTRY_NAMES])).alias("label"))
+    base = (pros.select("_id", F.size(token_array()).alias("n"),
+                        F.explode(F.array(*[F.lit(x) for x in INDUSTRY_NAMES])).alias("label"))
             # label_stats has one row per known industry at most
             .join(F.broadcast(model.label_stats), "label", "left"))
     hits = (tok.join(model.token_counts, "token")
