@@ -53,3 +53,26 @@ def test_job_equals_per_page_python(pages, job, page_type, extract):
     assert got.keys() == want.keys()
     diffs = {u: (got[u], want[u]) for u in got if got[u] != want[u]}
     assert not diffs, list(diffs.items())[:3]
+
+
+def test_listing_cards_equal_per_page_python(pages):
+    df, rows = pages
+    latest = {}
+    for r in rows:
+        if r.http_status == 200 and r.page_type == "search":
+            if r.url not in latest or (r.fetched_at, r.page_id) > (
+                    latest[r.url].fetched_at, latest[r.url].page_id):
+                latest[r.url] = r
+    cards, rejects = P.listing_cards(df)
+    fields = [f.name for f in X.CARD_FIELDS.fields if f.name != "card_no"]
+    got = {(r.page_id, r.card_no): tuple(r[c] for c in fields) for r in cards.collect()}
+    got_rej = {(r.page_id, r.card_no): r.reason for r in rejects.collect()}
+    want, want_rej = {}, {}
+    for url, r in latest.items():
+        good, bad = X.listing_cards(H.parse(r.html), url)
+        for c in good:
+            want[(r.page_id, c["card_no"])] = tuple(c.get(f) for f in fields)
+        for c in bad:
+            want_rej[(r.page_id, c["card_no"])] = c["reason"]
+    assert got == want
+    assert got_rej == want_rej
