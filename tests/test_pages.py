@@ -76,3 +76,22 @@ def test_listing_cards_equal_per_page_python(pages):
             want_rej[(r.page_id, c["card_no"])] = c["reason"]
     assert got == want
     assert got_rej == want_rej
+
+
+def test_profile_links_equal_per_page_python(pages):
+    from listwright.functions import urls
+    df, rows = pages
+    latest = {}
+    for r in rows:
+        if r.http_status == 200 and r.page_type == "search":
+            if r.url not in latest or (r.fetched_at, r.page_id) > (
+                    latest[r.url].fetched_at, latest[r.url].page_id):
+                latest[r.url] = r
+    want = set()
+    for url, r in latest.items():
+        for target in X.result_link_targets(H.parse(r.html), url):
+            if urls.PROFILE_ALLOW in target and not any(d in target for d in urls.PROFILE_DENY):
+                want.add((url, target))
+    got = P.profile_links(df).collect()
+    assert {(r.page_url, r.target) for r in got} == want
+    assert len(got) == len(want)
