@@ -176,3 +176,61 @@ def test_ingest_and_latest_pages_against_sql(spark, which):
     res = P.ingest_pages(read_table(spark, folder, "crawl_pages"))
     n = read_table(spark, folder, "crawl_pages").count()
     assert res.good.count() + res.quarantine.count() == n
+
+
+def _form(s):
+    from urllib.parse import quote_plus
+    # form encoding that keeps only ASCII letters, digits and . - * _
+    return quote_plus(s, safe="*").replace("~", "%7E")
+
+
+def test_discover_listings_against_python(spark):
+    from listwright import schemas
+    from listwright.functions import urls
+    folder, rows = _pages(spark, "sf0.1")
+    seeds = set()
+    for s in read_table(spark, folder, "seeds").collect():
+        z = s.zip_code.strip() if s.zip_code is not None else ""
+        c = s.category.strip() if s.category is not None else ""
+        if z and c:
+            seeds.add((z, c))
+    page_cat = {}
+    for z, c in seeds:
+        for n in (1, 2):
+            u = (urls.SEARCH_URL_FORMAT.replace("{zip}", _form(z)).replace("{text}", _form(c))
+                 .replace("{page}", str(n)))
+            page_cat[u] = min(page_cat.get(u, c), c)
+    latest = _latest(rows)
+    of_type = {t: _latest([r for r in rows if r.page_type == t]) for t in ("profile", "site")}
+    best = {}
+    for u, cat in page_cat.items():
+        page = latest.get(u)
+        if page is None:
+            continue
+        cards, _ = X.listing_cards(H.parse(page.html), u)
+        for card in cards:
+            rank = (page.fetched_at, page.page_id, -card["card_no"])
+            if card["bbb_url"] not in best or rank > best[card["bbb_url"]][0]:
+                best[card["bbb_url"]] = (rank, card, cat)
+    want = {}
+    for url, (_, card, cat) in best.items():
+        rec = dict(card, ht_category=cat, pro_url=None, user_ratings=None, favicon=None,
+                   pro_logo=None)
+        if url.startswith(schemas.BUREAU_HOST):
+            prof = of_type["profile"].get(url)
+            if prof is not None:
+                rec.update(X.listing_profile_fields(H.parse(prof.html), url))
+            parts = url.split("/")
+            if rec["state"] is None:
+                rec["state"] = parts[4] if len(parts) > 4 else None
+            if rec["city"] is None:
+                rec["city"] = parts[5] if len(parts) > 5 else None
+        if rec["logo"] is None and rec["pro_url"] is not None:
+            site = of_type["site"].get(rec["pro_url"])
+            if site is not None:
+                rec.update(X.site_favicon_logo(H.parse(site.html), site.url))
+        want[url] = rec
+    got = {r.bbb_url: r.asDict() for r in C.run_discover_listings(spark, folder).collect()}
+    assert got.keys() == want.keys() and got
+    for url, row in got.items():
+        assert row == {c: want[url].get(c) for c in row}, url
