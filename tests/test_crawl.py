@@ -234,3 +234,36 @@ def test_discover_listings_against_python(spark):
     assert got.keys() == want.keys() and got
     for url, row in got.items():
         assert row == {c: want[url].get(c) for c in row}, url
+
+
+def test_discover_franchises_against_python(spark):
+    from listwright.functions import urls
+    folder, rows = _pages(spark, "sf0.1")
+    latest = _latest(rows)
+    profiles = _latest([r for r in rows if r.page_type == "profile"])
+    want = {}
+    for p in read_table(spark, folder, "pros").collect():
+        if p.is_franchise is not True or p.bbb_url is not None:
+            continue
+        if p.company_name is None or p.zip_code is None:
+            continue
+        u = (urls.SEARCH_URL_FORMAT.replace("{zip}", _form(p.zip_code))
+             .replace("{text}", _form(p.company_name)).replace("{page}", "1"))
+        page = latest.get(u)
+        if page is None:
+            continue
+        for href in X.result_hrefs(H.parse(page.html), u):
+            parts = href.split("u=")
+            target = parts[1] if len(parts) == 2 else href
+            if urls.PROFILE_ALLOW not in target or any(d in target for d in urls.PROFILE_DENY):
+                continue
+            prof = profiles.get(target)
+            if prof is not None:
+                fields = X.profile_fields(H.parse(prof.html), target)
+                want[(p._id, target)] = dict(fields, is_franchise=True)
+    got = {(r._id, r.profile_url): r.asDict() for r in C.run_discover_franchises(spark, folder)
+           .collect()}
+    assert got.keys() == want.keys() and got
+    for key, row in got.items():
+        assert {c: v for c, v in row.items() if c not in ("_id", "profile_url")} == {
+            c: want[key].get(c) for c in row if c not in ("_id", "profile_url")}, key
