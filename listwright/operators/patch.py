@@ -52,17 +52,6 @@ def fold_patches(patches: DataFrame, key: str = "bbb_url",
     return p.groupBy(key).agg(*aggs)
 
 
-def merge_folds(old: DataFrame, new: DataFrame, key: str = "bbb_url",
-                fields: list[str] | None = None) -> DataFrame:
-    """Combine two folded winner tables: per key and field the later entry
-    (by at, pid) wins. Used to carry winners across micro-batches."""
-    fields = fields or schemas.PATCH_FIELDS
-    both = old.unionByName(new)
-    aggs = [F.expr(f"max_by(`{f}`, named_struct('at', `{f}`.at, 'pid', `{f}`.pid))").alias(f)
-            for f in fields]
-    return both.groupBy(key).agg(*aggs)
-
-
 @dataclass
 class PatchResult:
     table: DataFrame

@@ -1,16 +1,20 @@
 """Apply the item flow to the pros as a stream of micro-batches.
 
-Each micro-batch folds its patches into per-field winners, merges them with
-the winners of the previous batch (latest ``emitted_at``/``patch_id`` wins,
-so late rows only win where they are latest and re-delivered rows change
-nothing), and writes a new pros snapshot for the batch.
+The per-field winners of the item flow (latest ``emitted_at``/``patch_id``
+among the items holding the field) are a streaming aggregation whose state
+lives in the state store, so late rows only win where they are latest and
+re-delivered rows change nothing. Each micro-batch receives the current
+winners of the URLs it touched and applies them to the previous batch's pros
+snapshot: untouched URLs already carry their winners, so the result equals
+patching the original pros with every item so far. Every batch writes a new
+pros snapshot named by its batch id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listwright.operators.patch import apply_patches, fold_patches, merge_folds
+from listwright.operators.patch import apply_patches, fold_patches
 from listwright.session import checkpoint_root
 from listwright.sources.tables import read_table
 from listwright.streaming.common import BatchLog, fresh_state_dir, run_available, stream_table
@@ -22,21 +26,16 @@ def stream_patch_upsert(spark: SparkSession, pros: DataFrame, patches_stream: Da
     checkpoint_root(spark)
     log = BatchLog(spark, state_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        folded = fold_patches(batch)
-        prev = log.path_before("winners", batch_id)
-        if prev is not None:
-            folded = merge_folds(spark.read.parquet(prev), folded)
-        wpath = log.new_path("winners", batch_id)
-        folded.write.parquet(wpath)
-        log.record(batch_id, "winners", wpath)
-        winners = spark.read.parquet(wpath)
-        snap = apply_patches(pros, None, folded=winners).table
-        ppath = log.new_path("pros", batch_id)
-        snap.write.parquet(ppath)
-        log.record(batch_id, "pros", ppath)
-
-    run_available(patches_stream, handle, f"{state_dir.rstrip('/')}/_checkpoint")
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        prev = log.path_before("pros", batch_id)
+        base = spark.read.schema(pros.schema).parquet(prev) if prev is not None else pros
+        snap = apply_patches(base, None, folded=touched).table
+        path = log.new_path("pros", batch_id)
+        snap.write.parquet(path)
+        log.record(batch_id, "pros", path)
+
+    run_available(fold_patches(patches_stream), handle,
+                  f"{state_dir.rstrip('/')}/_checkpoint", output_mode="update")
     last = log.latest("pros")
     return spark.read.schema(pros.schema).parquet(last) if last else pros
 

@@ -129,3 +129,24 @@ def test_profile_stream_restart_and_redelivery(spark, odd):
     good = P.ingest_pages(pages).good.withColumn("http_status", P.F.lit(200))
     want = P.profile_fields_with_fetch(good).select(*profile_stream.OUT)
     assert rows_of_spark(got.select(*profile_stream.OUT)) == rows_of_spark(want)
+
+
+def test_patch_upsert_random_order_and_redelivery(spark, odd):
+    """Patches in three files of random order, so late items arrive after
+    newer ones; a restart then sees every patch once more."""
+    from pyspark.sql import functions as F
+
+    pros = read_table(spark, odd, "pros")
+    patches = read_table(spark, odd, "pro_patches")
+    src = tempfile.mkdtemp(prefix="patches-", dir="/tmp")
+    folder = f"{src}/pro_patches.parquet"
+    (patches.withColumn("_r", F.rand(9)).repartitionByRange(3, "_r").drop("_r")
+     .write.parquet(folder))
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
+    patch_upsert.stream_patch_upsert(spark, pros, stream, state)
+    patches.coalesce(1).write.mode("append").parquet(folder)
+    stream = stream_table(spark, src, "pro_patches", max_files_per_trigger=1)
+    got = patch_upsert.stream_patch_upsert(spark, pros, stream, state)
+    want = batch_patches.apply_item_patches(pros, patches).table
+    assert rows_of_spark(got) == rows_of_spark(want)
