@@ -84,20 +84,34 @@ def _ordered_text(node: Node) -> list[str]:
 
 
 class _Builder(HTMLParser):
+    """Tree builder. Open elements are counted per tag and children per
+    (parent, tag), so a tag that is not open is known at once and a deeply
+    nested or very wide page costs time in proportion to its size."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.open_tags: dict[str, int] = {}
+        self.child_tags: dict[tuple[int, str], int] = {}
 
     # -- tree helpers
     def _open(self, tag: str) -> bool:
-        return any(n.tag == tag for n in self.stack[1:])
+        return self.open_tags.get(tag, 0) > 0
+
+    def _cut(self, i: int) -> None:
+        """Close every open element from stack position ``i`` up."""
+        for n in self.stack[i:]:
+            self.open_tags[n.tag] -= 1
+        del self.stack[i:]
 
     def _pop_to(self, tag: str, stop=frozenset()) -> bool:
+        if not self._open(tag):
+            return False
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
-                del self.stack[i:]
+                self._cut(i)
                 return True
             if t in stop:
                 return False
@@ -110,7 +124,9 @@ class _Builder(HTMLParser):
             if k not in seen:
                 seen[k] = "" if v is None else v
         node = Node(tag, seen, parent)
-        node.pos = 1 + sum(1 for c in parent.children if isinstance(c, Node) and c.tag == tag)
+        key = (id(parent), tag)
+        node.pos = self.child_tags.get(key, 0) + 1
+        self.child_tags[key] = node.pos
         parent.children.append(node)
         return node
 
@@ -120,16 +136,18 @@ class _Builder(HTMLParser):
             self._pop_to("p", SCOPE_STOP)
         if tag in SIBLING_CLOSE:
             closes, scope = SIBLING_CLOSE[tag]
-            for i in range(len(self.stack) - 1, 0, -1):
-                t = self.stack[i].tag
-                if t in closes:
-                    del self.stack[i:]
-                    break
-                if t in scope or t in SCOPE_STOP:
-                    break
+            if any(self._open(t) for t in closes):
+                for i in range(len(self.stack) - 1, 0, -1):
+                    t = self.stack[i].tag
+                    if t in closes:
+                        self._cut(i)
+                        break
+                    if t in scope or t in SCOPE_STOP:
+                        break
         node = self._append(tag, attrs)
         if tag not in VOID:
             self.stack.append(node)
+            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in CLOSES_P:

@@ -155,3 +155,15 @@ def test_extract_through_spark(spark):
     assert cards.count() == 0 and rejects.count() == 0  # freshest 200 fetch has no cards
     cards, rejects = P.listing_cards(pages.filter("page_id = 1"))
     assert cards.count() == 2 and rejects.count() == 2
+
+
+def test_deep_and_broken_pages_do_not_raise():
+    # made-up pathological pages: very deep nesting, truncation, stray tags
+    deep = "<html><body>" + "<div>" * 50_000 + "x" + "</div>" * 10 + "<p><b>cut"
+    odd = "<html><body></p></div><a href='u=1&u=2'>a</a><<>>&bogus;&#xffffff;<script></p>"
+    for page in (deep, odd, "", None):
+        root = H.parse(page)
+        X.profile_fields(root, "https://www.bureau.example/us/tx/a/profile/b/c-1")
+        X.listing_cards(root, "https://www.bureau.example/search?x=1")
+        X.body_text(root, "https://site.example/")
+        X.crawl_edges(root, "https://site.example/")
