@@ -84,38 +84,42 @@ def _ordered_text(node: Node) -> list[str]:
 
 
 class _Builder(HTMLParser):
-    """Tree builder. Open elements are counted per tag and children per
-    (parent, tag), so a tag that is not open is known at once and a deeply
-    nested or very wide page costs time in proportion to its size."""
+    """Tree builder. The stack positions of open elements are kept per tag
+    and children are counted per (parent, tag), so closing rules compare the
+    topmost positions of a few tags instead of scanning the stack, and a
+    deeply nested or very wide page costs time in proportion to its size."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
-        self.open_tags: dict[str, int] = {}
+        self.open_at: dict[str, list[int]] = {}
         self.child_tags: dict[tuple[int, str], int] = {}
 
     # -- tree helpers
-    def _open(self, tag: str) -> bool:
-        return self.open_tags.get(tag, 0) > 0
+    def _top(self, tags) -> int:
+        """Stack position of the topmost open element among ``tags``, or 0."""
+        best = 0
+        for t in tags:
+            at = self.open_at.get(t)
+            if at and at[-1] > best:
+                best = at[-1]
+        return best
 
     def _cut(self, i: int) -> None:
         """Close every open element from stack position ``i`` up."""
-        for n in self.stack[i:]:
-            self.open_tags[n.tag] -= 1
+        for n in reversed(self.stack[i:]):
+            self.open_at[n.tag].pop()
         del self.stack[i:]
 
     def _pop_to(self, tag: str, stop=frozenset()) -> bool:
-        if not self._open(tag):
+        """Close up to the topmost open ``tag`` unless a ``stop`` element
+        is open above it."""
+        i = self._top((tag,))
+        if i == 0 or self._top(stop) > i:
             return False
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                self._cut(i)
-                return True
-            if t in stop:
-                return False
-        return False
+        self._cut(i)
+        return True
 
     def _append(self, tag: str, attrs) -> Node:
         parent = self.stack[-1]
@@ -136,18 +140,13 @@ class _Builder(HTMLParser):
             self._pop_to("p", SCOPE_STOP)
         if tag in SIBLING_CLOSE:
             closes, scope = SIBLING_CLOSE[tag]
-            if any(self._open(t) for t in closes):
-                for i in range(len(self.stack) - 1, 0, -1):
-                    t = self.stack[i].tag
-                    if t in closes:
-                        self._cut(i)
-                        break
-                    if t in scope or t in SCOPE_STOP:
-                        break
+            i = self._top(closes)
+            if i and self._top(scope | SCOPE_STOP) <= i:
+                self._cut(i)
         node = self._append(tag, attrs)
         if tag not in VOID:
+            self.open_at.setdefault(tag, []).append(len(self.stack))
             self.stack.append(node)
-            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in CLOSES_P:

@@ -162,7 +162,8 @@ def test_deep_and_broken_pages_do_not_raise():
     deep = "<html><body>" + "<div>" * 50_000 + "x" + "</div>" * 10 + "<p><b>cut"
     odd = "<html><body></p></div><a href='u=1&u=2'>a</a><<>>&bogus;&#xffffff;<script></p>"
     wide = "<html><body><ul>" + "<li>i" * 50_000 + "</ul>" + "<p>t" * 50_000
-    for page in (deep, odd, wide, "", None):
+    cell = "<html><body><p><table><tr><td>" + "<div>" * 50_000 + "<li>x"
+    for page in (deep, odd, wide, cell, "", None):
         root = H.parse(page)
         X.profile_fields(root, "https://www.bureau.example/us/tx/a/profile/b/c-1")
         X.listing_cards(root, "https://www.bureau.example/search?x=1")
