@@ -51,3 +51,15 @@ def test_keyed_selection_combines_before_the_shuffle(spark):
     # row per map task through the shuffle
     assert "partial_max_by" in plan
     assert plan.index("partial_max_by") > plan.index("Exchange")
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from listwright.operators.joins import broadcast_if_small
+
+    big = spark.range(0, 50).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    for side, bound, hinted in [(small, 10, True), (big, 10, False)]:
+        plan = big.join(broadcast_if_small(side, bound), "k")._jdf.queryExecution() \
+            .logical().toString()
+        assert ("broadcast" in plan.lower()) == hinted
+        assert big.join(broadcast_if_small(side, bound), "k").count() == side.count()
