@@ -37,3 +37,24 @@ def test_merge_metrics_add_up(spark, odd):
     assert m["rows_read"] - m["rows_deleted"] == res.table.count()
     assert m["groups_merged"] <= m["duplicate_groups"] <= m["duplicate_rows"] // 2
     assert m["groups_merged"] > 0
+
+
+def test_merge_with_one_group_holding_a_third_of_the_rows(spark, odd):
+    """A review-site URL shared by a third of the companies (made-up skew on
+    the odd tables): the merge and its change log still equal the SQL."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from listwright.sources.tables import read_table, write_table
+    out = tempfile.mkdtemp(prefix="skew-")
+    comp = read_table(spark, odd, "companies")
+    hot = "https://www.review.example/biz/hot-listing"
+    skewed = comp.withColumn("yelp_url", F.when(F.col("id") % 3 == 0, F.lit(hot))
+                             .otherwise(F.col("yelp_url")))
+    write_table(skewed, out, "companies")
+    write_table(read_table(spark, odd, "merge_decisions"), out, "merge_decisions")
+    for run, sql in CASES:
+        assert_same(run(spark, out), out, sql)
+    merged = q.run_merge_companies(spark, out)
+    assert merged.filter(F.col("yelp_url") == hot).count() == 1
