@@ -41,3 +41,23 @@ def test_write_back_env_column(spark, odd):
     res = q.write_back_ids(read_table(spark, odd, "pros"),
                            read_table(spark, odd, "companies"), "staging")
     assert res.table.columns[-1] == "staging_sql_id"
+
+
+def test_sync_jobs_with_one_url_holding_a_third_of_the_rows(spark, odd):
+    """A profile URL shared by a third of the pros and of the companies
+    (made-up skew on the odd tables): every sync job still equals its SQL."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from listwright.sources.tables import read_table, write_table
+    out = tempfile.mkdtemp(prefix="skew-")
+    hot = "https://www.bureau.example/us/tx/austin/profile/plumber/hot-1"
+    pros = read_table(spark, odd, "pros")
+    comp = read_table(spark, odd, "companies")
+    write_table(pros.withColumn("bbb_url", F.when(F.hash("_id") % 3 == 0, F.lit(hot))
+                                .otherwise(F.col("bbb_url"))), out, "pros")
+    write_table(comp.withColumn("bbb_url", F.when(F.col("id") % 3 == 0, F.lit(hot))
+                                .otherwise(F.col("bbb_url"))), out, "companies")
+    for run, sql in CASES:
+        assert_same(run(spark, out), out, sql)
