@@ -129,3 +129,23 @@ def test_upsert_records(spark):
                    ("p3", "u2"): ("Keep", "2", None), ("p4", None): ("NoUrl", None, None),
                    (new_id, "u9"): ("Fresh", "9", None)}
     assert [r.bbb_url for r in res.updated_keys.collect()] == ["u1"]
+
+
+def test_patch_jobs_with_one_url_holding_a_third_of_the_items(spark, odd):
+    """A third of the crawl items patch one URL that several pros hold
+    (made-up skew on the odd tables): both patch jobs still equal their SQL."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from listwright.sources.tables import read_table, write_table
+    out = tempfile.mkdtemp(prefix="skew-")
+    hot = "https://www.bureau.example/us/tx/austin/profile/plumber/hot-1"
+    pros = read_table(spark, odd, "pros")
+    patches = read_table(spark, odd, "pro_patches")
+    write_table(pros.withColumn("bbb_url", F.when(F.hash("_id") % 7 == 0, F.lit(hot))
+                                .otherwise(F.col("bbb_url"))), out, "pros")
+    write_table(patches.withColumn("bbb_url", F.when(F.col("patch_id") % 3 == 0, F.lit(hot))
+                                   .otherwise(F.col("bbb_url"))), out, "pro_patches")
+    for run, sql in CASES:
+        assert_same(run(spark, out), out, sql)
