@@ -10,7 +10,7 @@ What is left is compared in suffix order. Each group of contexts is joined into
 one text, its suffixes are ranked by their first LENGTH bytes through prefix
 doubling, and in that order the previous and next smaller positions of a suffix
 tell whether an earlier or a later match is at least LENGTH bytes long, which is
-all that a longest-previous-factor array is asked here. An anchor with very many
+all that a longest-previous-factor array is asked here. An anchor with many
 different contexts, such as the edge of a passage that a third of all documents
 share, is not gathered in one task: its strings are counted by their hashes in a
 plain aggregation.
@@ -34,7 +34,7 @@ GRAM = 50
 #: Texts are searched in overlapping stretches of at most this many bytes.
 STRETCH = 1 << 20
 #: Contexts of one anchor up to which they meet in one task.
-GROUP_CONTEXTS = 300
+GROUP_CONTEXTS = 10
 #: Bytes of context that one task ranks at a time.
 GROUP_BYTES = 1 << 20
 
@@ -218,11 +218,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     strings = cut.filter("wide").select("doc_id", "row", "start", "bytes").mapInArrow(
         _string_rows(length), "string long, doc_id long, row long, start long")
     order = F.struct("doc_id", "row", "start")
-    twice = saved(strings.groupBy("string").agg(F.count("*").alias("n"), F.min(order).alias("first"))
-                  .filter("n > 1").select("string", "first"), "strings")
-    wide = (strings.join(twice, "string")
-            .filter(F.lit(not keep_first) | (order != F.col("first")))
-            .select("row", "start", (F.col("start") + length).alias("stop")))
+    counts = [F.count("*").alias("n"), *([F.min(order).alias("first")] if keep_first else [])]
+    twice = saved(strings.groupBy("string").agg(*counts).filter("n > 1").drop("n"), "strings")
+    wide = strings.join(twice, "string")
+    if keep_first:
+        wide = wide.filter(order != F.col("first"))
+    wide = wide.select("row", "start", (F.col("start") + length).alias("stop"))
     return whole.unionByName(close).unionByName(wide)
 
 
