@@ -15,6 +15,7 @@ element, so results come out in document order without duplicates.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urldefrag
 
@@ -83,6 +84,9 @@ def _ordered_text(node: Node) -> list[str]:
     return out
 
 
+UNFINISHED = re.compile("<[a-zA-Z/!?]")
+
+
 class _Builder(HTMLParser):
     """Tree builder. The stack positions of open elements are kept per tag
     and children are counted per (parent, tag), so closing rules compare the
@@ -95,6 +99,7 @@ class _Builder(HTMLParser):
         self.stack = [self.root]
         self.open_at: dict[str, list[int]] = {}
         self.child_tags: dict[tuple[int, str], int] = {}
+        self.text_open = False
 
     # -- tree helpers
     def _top(self, tags) -> int:
@@ -127,6 +132,7 @@ class _Builder(HTMLParser):
         for k, v in attrs:
             if k not in seen:
                 seen[k] = "" if v is None else v
+        self.text_open = False
         node = Node(tag, seen, parent)
         key = (id(parent), tag)
         node.pos = self.child_tags.get(key, 0) + 1
@@ -159,32 +165,42 @@ class _Builder(HTMLParser):
         self._pop_to(tag)
 
     def handle_data(self, data):
+        """Text that no element or comment interrupts is one node."""
         if not data or self.stack[-1].tag in RAW_TEXT:
             return
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if self.text_open and children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+        self.text_open = True
 
     def handle_comment(self, data):
-        pass
+        self.text_open = False
 
-    def handle_decl(self, decl):
-        pass
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
-    def handle_pi(self, data):
-        pass
+    def parse_marked_section(self, i, report=1):
+        """Sections of an unknown kind, ``<![kind[...``, are comments up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self.text_open = False
+            return self.rawdata.find(">", i) + 1 or -1
 
-    def unknown_decl(self, data):
-        pass
+    def finish(self):
+        """End the page. A tag or comment that the page breaks off in is left out."""
+        if UNFINISHED.match(self.rawdata):
+            self.rawdata = ""
+        self.close()
 
 
 def parse(html: str | None) -> Node:
-    """Parse a page into a tree; never raises on malformed input."""
+    """Parse a page into a tree, however malformed its markup is."""
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            b.close()
-        except Exception:
-            pass
+        b.feed(html)
+        b.finish()
     return b.root
 
 

@@ -5,25 +5,33 @@ reduced to one row per join key before they meet the documents, so every
 join is many-to-one and a popular name or phone cannot multiply rows.
 
 Listing and place tables come from the review site and the map service;
-the jobs take them as DataFrames and never fetch anything themselves.
+the jobs take them as DataFrames and never fetch anything themselves. Digits
+count in names ("Studio 54") and addresses (house numbers).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listwright.functions.text import phone_key, word_set
+from listwright.functions.text import phone_key
+from listwright.sources.tables import table_path
 
-def name_key(c) -> F.Column:
+
+def _words(c) -> Column:
+    """Distinct lower-case runs of letters and digits."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(c), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+
+
+def name_key(c) -> Column:
     """Order-free word key of a business name."""
-    words = word_set(c)
+    words = _words(c)
     return F.when(F.size(words) > 0, F.array_join(F.array_sort(words), " "))
 
 
-def address_key(line, zip_code) -> F.Column:
-    """Street words plus the five-digit zip."""
-    words = word_set(line)
+def address_key(line, zip_code) -> Column:
+    """House number and street words plus the five-digit zip."""
+    words = _words(line)
     z = F.regexp_extract(F.coalesce(zip_code, F.lit("")), "^([0-9]{5})", 1)
     return F.when((F.size(words) > 0) & (z != ""),
                   F.concat_ws("|", F.array_join(F.array_sort(words), " "), z))
@@ -63,3 +71,15 @@ def place_id_match(pros: DataFrame, places: DataFrame) -> DataFrame:
            .otherwise(F.lit("NoPhoneMatch")))
     return j.select("_id", gid.alias("google_id"))
 
+
+
+def run_review_site_match(spark: SparkSession, folder: str) -> DataFrame:
+    listings = spark.read.parquet(table_path(folder, "review_site_listings"))
+    return review_site_match(spark.read.parquet(table_path(folder, "pros")),
+                             listings.withColumnRenamed("url", "listing_url"))
+
+
+def run_place_id_match(spark: SparkSession, folder: str) -> DataFrame:
+    places = spark.read.parquet(table_path(folder, "map_places"))
+    return place_id_match(spark.read.parquet(table_path(folder, "pros")),
+                          places.withColumnRenamed("address", "address_line_1"))

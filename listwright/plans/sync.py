@@ -27,22 +27,29 @@ class SyncResult:
 
 # ---------------------------------------------------------------- fill_ratings
 
+def graded_pros(pros: DataFrame) -> DataFrame:
+    """In-production pros with a profile URL and a grade."""
+    return in_production(pros).filter(
+        F.col("bbb_rating").isNotNull() & (F.col("bbb_rating") != "None")
+        & F.col("bbb_url").isNotNull())
+
+
 def rating_sources(pros: DataFrame) -> DataFrame:
     """(bbb_url, value): grade number of the first in-production pro by _id
     whose grade maps to a number."""
-    src = (in_production(pros)
-           .filter(F.col("bbb_rating").isNotNull() & (F.col("bbb_rating") != "None")
-                   & F.col("bbb_url").isNotNull())
+    src = (graded_pros(pros)
            .select("bbb_url", "_id", lookup.grade_number("bbb_rating").alias("value"))
            .filter(F.col("value").isNotNull()))
     return src.groupBy("bbb_url").agg(F.min_by("value", "_id").alias("value"))
 
 
 def fill_ratings(pros: DataFrame, companies: DataFrame) -> SyncResult:
-    """Fill NULL company ratings from the grade of the matching pro."""
+    """Fill NULL company ratings from the grade of the matching pro. The report has
+    every graded URL with the number of company rows that it filled."""
     src = rating_sources(pros)
     table = mutate.set_column(companies, src, "bbb_url", "bbb_rating", only_if_null=True)
-    return SyncResult(table, keys.match_report(src, companies, "bbb_url"))
+    filled = companies.filter(F.col("bbb_rating").isNull()).join(src, "bbb_url", "left_semi")
+    return SyncResult(table, keys.match_report(graded_pros(pros), filled, "bbb_url"))
 
 
 def run_fill_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows written under ``path``, none if nothing has been written yet. Any
+    other trouble in reading is an error, as a stream must not restart from nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class BatchLog:
     """Append-only record of the snapshot path written for each batch."""
 
@@ -52,10 +64,7 @@ class BatchLog:
          .write.mode("append").parquet(self.log_path))
 
     def _rows(self, name: str):
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return []
+        log = stored_rows(self.spark, self.log_path, LOG_SCHEMA)
         return log.filter(F.col("name") == name).collect()
 
     def path_before(self, name: str, batch_id: int) -> str | None:

@@ -1,13 +1,13 @@
 """Pass on only the first item seen for each profile URL.
 
 "First" is by event time: the smallest ``emitted_at`` (then ``patch_id``),
-so an item that arrives late but was emitted earliest still wins. The
-stream keeps the current first item per URL as aggregation state in the
-state store and, batch by batch, appends only the URLs whose first item the
-batch touched to a change table; the answer is the earliest row per URL in
-that table. Re-delivered items and re-run batches add rows that cannot
-change the earliest one. With ``allowed_lateness`` re-deliveries are also
-dropped inside a watermark, so that part of the state stays bounded.
+so an item that arrives late but was emitted earliest still wins. Every
+micro-batch appends its own first item per URL to a table, and the answer is the
+earliest row per URL there. That table is the set of seen URLs: a restart finds
+it again, and the stream itself holds no state for a URL. Re-delivered items and
+re-run batches add rows that cannot change the earliest one. With
+``allowed_lateness`` re-deliveries are dropped before they are written; the ids
+kept for that expire behind the watermark.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.session import checkpoint_root
-from listwright.streaming.common import fresh_state_dir, run_available, stream_table
+from listwright.streaming.common import (
+    fresh_state_dir, run_available, stored_rows, stream_table,
+)
 
 OUT = ["bbb_url", "patch_id", "emitted_at", "source"]
 
@@ -41,15 +43,12 @@ def stream_first_seen(spark: SparkSession, patches_stream: DataFrame, state_dir:
                  .dropDuplicatesWithinWatermark(["patch_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changes_path)
-
-    run_available(first_per_url(items), handle, f"{root}/_checkpoint", output_mode="update")
-    try:
-        changes = spark.read.parquet(changes_path)
-    except Exception:
-        return spark.createDataFrame(
-            [], "bbb_url string, patch_id bigint, emitted_at timestamp, source string")
-    return first_per_url(changes.select(*OUT))
+        first_per_url(batch).write.mode("append").parquet(changes_path)
+
+    run_available(items, handle, f"{root}/_checkpoint")
+    return first_per_url(stored_rows(
+        spark, changes_path,
+        "bbb_url string, patch_id bigint, emitted_at timestamp, source string"))
 
 
 def run_stream_first_seen_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,9 @@ from listwright.operators import extract as X
 from listwright.operators.keys import latest_per_key
 from listwright.plans.pages import quarantine_reason
 from listwright.session import checkpoint_root
-from listwright.streaming.common import BatchLog, fresh_state_dir, run_available, stream_table
+from listwright.streaming.common import (
+    BatchLog, fresh_state_dir, run_available, stored_rows, stream_table,
+)
 
 OUT = ["url", "page_id", "fetched_at"] + [f.name for f in X.PROFILE_SCHEMA.fields]
 
@@ -42,13 +44,9 @@ def stream_profile_extract(spark: SparkSession, pages_stream: DataFrame,
          .write.mode("append").parquet(profiles_path))
 
     run_available(pages_stream, handle, f"{state_dir.rstrip('/')}/_checkpoint")
-    try:
-        stored = spark.read.parquet(profiles_path)
-    except Exception:
-        schema = ", ".join(
-            ["url string", "page_id bigint", "fetched_at timestamp"]
-            + [f"{f.name} {f.dataType.simpleString()}" for f in X.PROFILE_SCHEMA.fields])
-        return spark.createDataFrame([], schema)
+    schema = ", ".join(["url string", "page_id bigint", "fetched_at timestamp"]
+                       + [f"{f.name} {f.dataType.simpleString()}" for f in X.PROFILE_SCHEMA.fields])
+    stored = stored_rows(spark, profiles_path, schema)
     return latest_per_key(stored.select(*OUT), "url", ["fetched_at", "page_id"])
 
 

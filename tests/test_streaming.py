@@ -7,7 +7,7 @@ from listwright.plans import patches as batch_patches
 from listwright.plans import pages as P
 from listwright.sources.tables import read_table
 from listwright.streaming import first_seen, patch_counts, patch_upsert, profile_stream
-from listwright.streaming.common import stream_table
+from listwright.streaming.common import BatchLog, fresh_state_dir, stream_table
 from oracle import assert_same, rows_of_spark
 
 
@@ -150,3 +150,9 @@ def test_patch_upsert_random_order_and_redelivery(spark, odd):
     got = patch_upsert.stream_patch_upsert(spark, pros, stream, state)
     want = batch_patches.apply_item_patches(pros, patches).table
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_unreadable_batch_log_is_an_error(spark):
+    with pytest.raises(Exception, match="(?i)scheme|filesystem"):
+        BatchLog(spark, "nowhere://store/log").latest("pros")
+    assert BatchLog(spark, fresh_state_dir(spark, "empty-log")).latest("pros") is None

@@ -61,3 +61,17 @@ def test_sync_jobs_with_one_url_holding_a_third_of_the_rows(spark, odd):
                                 .otherwise(F.col("bbb_url"))), out, "companies")
     for run, sql in CASES:
         assert_same(run(spark, out), out, sql)
+
+
+def test_rating_report_counts_filled_rows(spark):
+    pros = spark.createDataFrame(
+        [("1", "u1", "A", True), ("2", "u2", "Not Rated", True), ("3", "u3", "B", True),
+         ("4", "u4", "B", True), ("5", "u5", "A", False)],
+        "_id string, bbb_url string, bbb_rating string, in_production boolean")
+    companies = spark.createDataFrame(
+        [(1, "u1", None), (2, "u1", None), (3, "u2", None), (4, "u3", 1.0), (5, "u4", None)],
+        "id long, bbb_url string, bbb_rating double")
+    result = sync.fill_ratings(pros, companies)
+    assert {r.bbb_url: (r.n, r.status) for r in result.report.collect()} == {
+        "u1": (2, "updated_duplicates"), "u2": (0, "missing"), "u3": (0, "missing"),
+        "u4": (1, "updated")}
