@@ -71,7 +71,7 @@ def test_rating_report_counts_filled_rows(spark):
     companies = spark.createDataFrame(
         [(1, "u1", None), (2, "u1", None), (3, "u2", None), (4, "u3", 1.0), (5, "u4", None)],
         "id long, bbb_url string, bbb_rating double")
-    result = sync.fill_ratings(pros, companies)
+    result = q.fill_ratings(pros, companies)
     assert {r.bbb_url: (r.n, r.status) for r in result.report.collect()} == {
         "u1": (2, "updated_duplicates"), "u2": (0, "missing"), "u3": (0, "missing"),
         "u4": (1, "updated")}
