@@ -31,6 +31,8 @@ REVISIT_BYTES = 1000
 #: A task starts a new archive after so many bytes of payload.
 ARCHIVE_BYTES = 64 << 20
 CHUNK_BYTES = 1 << 20
+#: Archives are dealt to one task each, beyond so many tasks to several a task.
+MOST_TASKS = 10_000
 LEVEL = 6
 
 _ID = "urn:page:"
@@ -44,6 +46,12 @@ def _store(folder: str):
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
 
+def _dealt(paths: DataFrame) -> DataFrame:
+    """The paths spread over tasks. Their number is stated, as adaptive execution
+    would put rows as small as these into one task."""
+    return paths.select("path").repartition(max(1, min(paths.count(), MOST_TASKS)), "path")
+
+
 def _safe(value: str) -> str:
     """A header value without control characters."""
     return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", value)
@@ -154,8 +162,8 @@ def normalise_archives(paths: DataFrame) -> DataFrame:
     ``records``, and ``<path>.index`` lists each record's offset and length. Files
     of one or of many members are read alike, in bounded memory."""
     ship_package(paths.sparkSession)
-    return saved(paths.select("path").repartition(F.col("path"))
-                 .mapInArrow(_normalise_rows, "path string, records long"), "members")
+    return saved(_dealt(paths).mapInArrow(_normalise_rows, "path string, records long"),
+                 "members")
 
 
 def _field(head: bytes, name: str) -> str | None:
@@ -197,7 +205,7 @@ def read_archives(members: DataFrame) -> DataFrame:
     """One row per record of normalised archives: page_id, url, payload (NULL for a
     revisit), payload_bytes and payload_digest of the full payload, record_type, and
     refers_to, the page that a revisit repeats. A damaged payload raises an error."""
-    return members.select("path").repartition(F.col("path")).mapInArrow(
+    return _dealt(members).mapInArrow(
         _read_rows, "page_id long, url string, payload binary, payload_bytes long, "
         "payload_digest string, record_type string, refers_to long")
 
