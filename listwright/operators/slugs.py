@@ -5,7 +5,7 @@ by a business earlier in the run) it steps to the successor slug. The walk is
 sequential by definition, but two walks can only meet when their slugs
 share a *chain key*: successor steps change digits and hyphens, append
 '-1', cut to 28 characters or delete the last ASCII letter, so the first
-letters of a slug stay fixed along its chain. Rows are therefore grouped by
+characters of a slug, digits and hyphens aside, stay fixed along its chain. Rows are therefore grouped by
 chain key and each group is settled on its own, with the taken slugs of that
 key only:
 
@@ -53,7 +53,7 @@ POSITION_BLOCK = 4096
 # Arrivals of one name from which its group stops being walked whole in one
 # task: the name is settled in closed form (alone or beside the others).
 HOT_MIN_ARRIVALS = 10_000
-# Chain-key lengths, finest first; 30 letters is the whole of any slug.
+# Chain-key lengths, finest first; 30 characters are the whole of any slug.
 _KEY_LEVELS = (30, 12, 4, 0)
 
 
@@ -106,12 +106,11 @@ def successor_py(slug: str) -> str:
 
 
 def chain_key_py(slug: str, level: int) -> str:
-    letters = re.sub(f"[^{_LETTER_CLASS}]", "", slug)
-    return letters[:level]
+    return re.sub("[0-9-]", "", slug)[:level]
 
 
 def chain_key(c, level: int) -> Column:
-    return F.substring(F.regexp_replace(_col(c), f"[^{_LETTER_CLASS}]", ""), 1, max(level, 0)) \
+    return F.substring(F.regexp_replace(_col(c), "[0-9-]", ""), 1, level) \
         if level > 0 else F.lit("")
 
 

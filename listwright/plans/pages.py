@@ -4,6 +4,7 @@ Extraction runs map-side over every successful fetch of the wanted page
 type; the freshest fetch per URL (latest ``fetched_at``, ties to the larger
 ``page_id``) is then picked among the small extracted rows, so the HTML
 column never crosses a shuffle, even for a URL re-fetched millions of times.
+Jobs that need few of the pages pick them by id first and parse only those.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from listwright.functions import urls
 from listwright.operators import extract as X
+from listwright.operators.joins import broadcast_if_small
 from listwright.operators.keys import latest_per_key
+from listwright.session import saved
 from listwright.sources.tables import read_table
 
 OK = 200
@@ -62,8 +65,8 @@ def successful(pages: DataFrame, page_type: str | None = None) -> DataFrame:
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Most recent successful fetch of each URL, html unchanged."""
-    cols = successful(pages).select("url", "page_id", "page_type", "fetched_at", "html")
-    return latest_per_key(cols, "url", ["fetched_at", "page_id"])
+    return with_ids(successful(pages), latest_fetch_ids(pages)).select(
+        "url", "page_id", "page_type", "fetched_at", "html")
 
 
 def run_latest_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +79,21 @@ def latest_fetch_ids(pages: DataFrame, page_type: str | None = None) -> DataFram
     return latest_per_key(small, "url", ["fetched_at", "page_id"]).select("url", "page_id")
 
 
+def with_ids(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """The pages whose page_id is among ``ids``. Few ids are broadcast, so the HTML
+    stays where it is read; many meet the pages in a hash join, which shuffles the
+    HTML once and never sorts it."""
+    wanted = saved(ids.select("page_id"), "page-ids").hint("shuffle_hash")
+    return pages.join(broadcast_if_small(wanted), "page_id", "left_semi")
+
+
+def latest_of(pages: DataFrame, page_type: str, wanted: DataFrame) -> DataFrame:
+    """Freshest successful page of a type for each URL in ``wanted`` (column url)."""
+    ids = latest_fetch_ids(pages, page_type).join(wanted.select("url").distinct(), "url",
+                                                  "left_semi")
+    return with_ids(successful(pages, page_type), ids)
+
+
 def freshest(extracted: DataFrame) -> DataFrame:
     """Keep the row of the freshest fetch per url among extracted rows."""
     return latest_per_key(extracted, "url", ["fetched_at", "page_id"])

@@ -9,6 +9,8 @@ new table goes to a new folder, and appended rows become new part files.
 
 from __future__ import annotations
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,15 @@ def append_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def write_result(result, folder: str, **names: str) -> dict[str, str]:
+    """Write every table of a job's result (new table, report, rejects) under
+    ``folder`` and return their paths by field. A table is named after its field
+    unless ``names`` says otherwise: ``write_result(result, out, table="pros")``."""
+    tables = {f.name: getattr(result, f.name) for f in fields(result)}
+    return {field: write_table(df, folder, names.get(field, field))
+            for field, df in tables.items() if isinstance(df, DataFrame)}
+
+
 def read_pros(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pros")
 

@@ -267,3 +267,60 @@ def test_discover_franchises_against_python(spark):
     for key, row in got.items():
         assert {c: v for c, v in row.items() if c not in ("_id", "profile_url")} == {
             c: want[key].get(c) for c in row if c not in ("_id", "profile_url")}, key
+
+
+def test_refresh_parses_each_needed_page_once_and_reports_changes(spark, odd, monkeypatch):
+    parsed = []
+    extract = X.extract_profiles
+    monkeypatch.setattr(X, "extract_profiles", lambda pages: (
+        parsed.append([r.url for r in pages.select("url").collect()]), extract(pages))[1])
+    pros = read_table(spark, odd, "pros")
+    result = C.refresh_profiles(pros, read_table(spark, odd, "crawl_pages"))
+    before = {r._id: r for r in pros.collect()}
+    after = {r._id: r for r in result.table.collect()}
+    audit = result.audit.collect()
+    assert len(parsed) == 1 and sorted(parsed[0]) == sorted({r.bbb_url for r in audit})
+    assert {r.deleted_id for r in audit} == before.keys() - after.keys()
+    for r in audit:
+        assert set(r.changed_columns) == {c for c in pros.columns
+                                          if before[r.kept_id][c] != after[r.kept_id][c]}
+
+
+def test_stored_corpus_keeps_what_items_do_not_hold(spark):
+    kind = ("mongoid string, bbb_url string, yelp_url string, pro_url string, pro_text string, "
+            "bbb_overview array<string>, bbb_categories array<string>, "
+            "bbb_products_services array<string>")
+    stored = spark.createDataFrame([
+        ("a", "b1", "y1", "http://a", "text", ["o"], ["c"], ["p"]),
+        ("z", "b9", None, "http://z", "old", ["o"], [], [])], kind)
+    items = spark.createDataFrame([
+        ("a", "b1", None, "http://a", None, [], [], [], ["bbb_url", "yelp_url", "pro_url"]),
+        ("n", "b2", None, "http://n", None, [], [], [], ["bbb_url", "yelp_url", "pro_url"])],
+        kind + ", held array<string>")
+    got = {r.mongoid: tuple(r)[1:] for r in C.patch_corpus(stored, items).collect()}
+    assert got == {"a": ("b1", None, "http://a", "text", ["o"], ["c"], ["p"]),
+                   "z": ("b9", None, "http://z", "old", ["o"], [], []),
+                   "n": ("b2", None, "http://n", None, [], [], [])}
+
+
+def test_corpus_update_without_pages_changes_nothing(spark, odd):
+    pros, pages = read_table(spark, odd, "pros"), read_table(spark, odd, "crawl_pages")
+    stored = C.build_corpus(pros, pages)
+    again = C.update_corpus(pros, pages.limit(0), stored)
+    assert sorted(map(str, again.collect())) == sorted(map(str, stored.collect()))
+
+
+def test_job_result_is_written_whole(spark, odd, tmp_path):
+    from listwright.sources.tables import write_result
+    result = C.refresh_profiles(read_table(spark, odd, "pros"),
+                                read_table(spark, odd, "crawl_pages"))
+    paths = write_result(result, str(tmp_path), table="pros")
+    assert paths.keys() == {"table", "audit", "no_page"}
+    assert read_table(spark, str(tmp_path), "pros").count() == result.table.count()
+    assert spark.read.parquet(paths["audit"]).count() == result.audit.count()
+
+
+def test_latest_pages_do_not_sort_html(spark, odd):
+    from listwright.plans import pages as P
+    plan = P.run_latest_pages(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
