@@ -157,3 +157,17 @@ def test_publish_rows(spark, odd):
     assert len({r.id for r in rows}) == len(rows)
     assert all(r.slug == r.subdomain and r.is_fake and r.hide_from == 1 for r in rows)
     assert res.industries.count() == len(rows)
+
+
+def test_slugs_in_other_scripts_are_settled_apart(spark):
+    slugs = ["кафе", "кафе-2", "茶室", "茶室-14", "acme", "acme-7"]
+    keys = [S.chain_key_py(s, 30) for s in slugs]
+    assert keys == ["кафе", "кафе", "茶室", "茶室", "acme", "acme"]
+    df = spark.createDataFrame([(s,) for s in slugs], "slug string")
+    assert {r.slug: r.k for r in df.select("slug", S.chain_key("slug", 30).alias("k")).collect()} \
+        == dict(zip(slugs, keys))
+    new = spark.createDataFrame([(str(k), s) for k, s in enumerate(
+        ["кафе", "кафе", "茶室", "кафе"])], "_id string, base string")
+    taken = spark.createDataFrame([("кафе-1",), ("茶室",)], "slug string")
+    got = {r._id: r.slug for r in S.assign_slugs(new, taken, "_id", "base", "_id").collect()}
+    assert got == {"0": "кафе", "1": "кафе-2", "2": "茶室-1", "3": "кафе-3"}
