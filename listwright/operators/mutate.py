@@ -40,21 +40,3 @@ def flag_matches(target: DataFrame, keys: DataFrame, key: str, column: str,
     return joined.select(*[
         new.cast(target.schema[c].dataType).alias(c) if c == column else F.col(c)
         for c in target.columns])
-
-
-def delete_rows(target: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Remove rows whose id is in ``ids``."""
-    return target.join(ids.select(id_col).distinct(), id_col, "left_anti")
-
-
-def audit_changes(before_after: DataFrame, key: str, columns: list[str],
-                  old_prefix: str = "_old_", new_prefix: str = "_new_") -> DataFrame:
-    """Change log (key, column, old, new) as text, one row per changed value."""
-    entries = [
-        F.struct(F.lit(c).alias("column"),
-                 F.col(old_prefix + c).cast("string").alias("old"),
-                 F.col(new_prefix + c).cast("string").alias("new"),
-                 (~F.col(old_prefix + c).eqNullSafe(F.col(new_prefix + c))).alias("changed"))
-        for c in columns]
-    return (before_after.select(key, F.explode(F.array(*entries)).alias("e"))
-            .filter("e.changed").select(key, "e.column", "e.old", "e.new"))

@@ -58,22 +58,6 @@ def write_result(result, folder: str, **names: str) -> dict[str, str]:
             for field, df in tables.items() if isinstance(df, DataFrame)}
 
 
-def read_pros(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "pros")
-
-
-def read_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "companies")
-
-
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "crawl_pages")
-
-
-def read_patches(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "pro_patches")
-
-
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Seed list as CSV with a header: every field is read as a string."""
     return (spark.read.schema(schemas.SEEDS).option("header", True)

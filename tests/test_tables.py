@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from listwright import schemas
 from listwright.plans import publish, subcats
 from listwright.sources.tables import append_table, read_table, write_table
 
@@ -34,3 +35,21 @@ def test_append_publish_and_links(spark, odd):
     write_table(read_table(spark, odd, "company_services"), out, "company_services")
     append_table(links.links, out, "company_services")
     assert os.path.isdir(os.path.join(out, "company_services.parquet"))
+
+
+def test_seed_csv_keeps_fields_as_text(spark, tmp_path):
+    from listwright.sources.tables import read_seed_csv
+    columns = spark.createDataFrame([], schemas.SEEDS).columns
+    values = {c: f" 0{k} " for k, c in enumerate(columns)}
+    path = tmp_path / "seeds.csv"
+    path.write_text(",".join(columns) + "\n" + ",".join(values.values()) + "\n")
+    assert [r.asDict() for r in read_seed_csv(spark, str(path)).collect()] == [values]
+
+
+def test_log_text_is_numbered_in_file_order(spark, tmp_path):
+    from listwright.sources.tables import read_log_text
+    lines = [f"line {k * 7 % 50}" for k in range(50)] + ["", "last"]
+    path = tmp_path / "run.log"
+    path.write_text("\n".join(lines) + "\n")
+    got = {r.line_no: r.value for r in read_log_text(spark, str(path)).collect()}
+    assert got == dict(enumerate(lines, 1))
