@@ -5,7 +5,8 @@ rule decides a page. Pages without a rule take over the decision of their
 aliases: addresses that differ only in scheme, fragment, tracking parameters or
 a closing slash are the same address, and canonical links and refresh redirects
 in the pages join addresses into groups by distributed connected components. A
-group with an allowed page is allowed, else one with a blocked page is blocked.
+group with an allowed address is allowed, else one with a blocked address is
+blocked, whether or not that address was crawled itself.
 """
 
 from __future__ import annotations
@@ -56,19 +57,42 @@ def _decided(host: Column, path: Column, rules) -> tuple[Column, Column]:
             F.coalesce(*[F.when(f, F.lit(v)) for f, (_, _, v) in zip(fits, ordered)]))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, its ``.`` and ``..`` segments followed."""
+    parts = F.split(path, "/")
+    kept = F.aggregate(
+        F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(
+            F.size(done) - 1, F.lit(0)))).when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part))))
+    closing = F.when(path.rlike(r"/\.\.?$") & (F.size(kept) > 0), "/").otherwise("")
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), closing)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full URL of a link target in the page at ``url``, with http where the
+    target names no scheme; NULL for targets of other kinds, such as ``mailto:``."""
+    page = path_of(url)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    folder = F.when(page == "", "/").otherwise(F.regexp_extract(page, r"(?s)^.*/", 0))
+    place = (F.when(path == "", page).when(path.startswith("/"), _without_dots(path))
+             .otherwise(_without_dots(F.concat(folder, path))))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(~target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"),
+                  F.concat(F.lit("http://"), host_of(url), place, rest)))
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """(a, b) addresses joined by a canonical link or a refresh redirect. Targets
-    may be absolute, start with ``//`` or start with ``/``."""
+    """(a, b) URLs joined by a canonical link or a refresh redirect: the page's own
+    and the target's, which may be absolute or relative to the page."""
     targets = F.array(F.regexp_extract(F.regexp_extract("html", CANONICAL_TAG, 0), HREF, 1),
                       F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), REFRESH_URL, 1))
-    target = F.col("target")
-    full = (F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-            .when(target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), target))
-            .when(target.contains("://"), target))
     marked = F.col("html").rlike("(?i)canonical|http-equiv")
     return (pages.filter(marked & host_of(F.col("url")).rlike("."))
             .select("url", F.explode(targets).alias("target")).filter("target != ''")
-            .select(address_of(F.col("url")).alias("a"), address_of(full).alias("b"))
+            .select(F.col("url").alias("a"), resolved(F.col("target"), F.col("url")).alias("b"))
             .filter("b IS NOT NULL"))
 
 
@@ -86,13 +110,25 @@ def judge_urls(pages: DataFrame, rules=RULES, edges: DataFrame | None = None) ->
     parts = saved(parts.select("page_id", "host", "path", rule.alias("rule"),
                                verdict.alias("own"), F.when(F.col("host") != "", F.col("address"))
                                .alias("address")), "urls")
-    links = alias_edges(pages)
+    found = alias_edges(pages)
     if edges is not None:
-        links = links.unionByName(edges.select(address_of(F.col("a")).alias("a"),
-                                               address_of(F.col("b")).alias("b")))
-    aliases = connected_components(links, "a", "b").withColumnRenamed("node", "address")
+        found = found.unionByName(edges.select(F.col("a").cast("string"),
+                                               F.col("b").cast("string")))
+    a, b = F.col("a"), F.col("b")
+    links = saved(found.filter((host_of(a) != "") & (host_of(b) != "")).select(
+        *[f(end).alias(f"{name}_{part}") for name, end in (("a", a), ("b", b))
+          for part, f in (("address", address_of),
+                          ("own", lambda u: _decided(host_of(u), path_of(u), rules)[1]))]),
+        "links")
+    aliases = connected_components(links, "a_address", "b_address") \
+        .withColumnRenamed("node", "address")
+    # Targets count with their own rules, also those that are not in ``pages``.
+    judged = parts.select("address", "own")
+    for end in ("a", "b"):
+        judged = judged.unionByName(links.select(F.col(f"{end}_address").alias("address"),
+                                                 F.col(f"{end}_own").alias("own")))
     group = F.coalesce("component", "address").alias("group")
-    decided = saved(parts.filter("own IS NOT NULL").select("address", "own").distinct()
+    decided = saved(judged.filter("own IS NOT NULL").distinct()
                     .join(aliases, "address", "left").groupBy(group)
                     .agg(F.min("own").alias("shared")), "decided")
     return (parts.join(aliases, "address", "left")

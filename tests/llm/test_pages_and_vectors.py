@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,35 @@ def test_urls(spark):
     assert [r.host for r in got.values() if r.page_id in (7, 8)] == ["", ""]
 
 
+def test_urls_take_over_rules_of_targets_that_were_not_crawled(spark):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv=refresh content="0; url={}">'
+    pages = [(1, "http://a.example/1", link.format("http://www.other.net/x")),
+             (2, "http://b.example/1", refresh.format("//other.net/y")),
+             (3, "http://c.example/1", link.format("http://www.example.net/en/")),
+             (4, "http://example.com/fr/1", link.format("../de/2?k=http://x.example/")),
+             (5, "http://example.com", refresh.format("de/3")),
+             (6, "http://d.example/1", link.format("mailto:someone@other.net")),
+             (7, "http://e.example/1", None), (8, "http://f.example/1", link.format("2"))]
+    log = spark.createDataFrame([("http://e.example/1", "http://gone.net/"),
+                                 ("http://f.example/2", "http://gone.example/"),
+                                 ("http://gone.example/", "http://deep.net/z")], "a string, b string")
+    got = url_filter.judge_urls(spark.createDataFrame(
+        pages, "page_id long, url string, html string"), edges=log).collect()
+    assert {r.page_id: r.verdict for r in got} == {
+        1: "block", 2: "block", 3: "allow", 4: "block", 5: "block", 6: "allow", 7: "block", 8: "block"}
+
+
+def test_link_targets_resolve_like_a_browser(spark):
+    page = "http://h.example/a/b/c?q#f"
+    targets = ["d", "./d", "../d", "../../../d", "..", ".", "?x=1", "/r/./s/../t", "d/?x=../y", "/",
+               "//o.example/p", "https://o.example/p/../q", "tel:1", "d?u=http://o.example/"]
+    rows = spark.createDataFrame([(k, t, page) for k, t in enumerate(targets)],
+                                 "k int, target string, url string")
+    got = dict(rows.select("k", url_filter.resolved(F.col("target"), F.col("url"))).collect())
+    want = [None if t == "tel:1" else t if "://" in t[:9] else urljoin(page, t) for t in targets]
+    assert [got[k] for k in range(len(targets))] == want
+
+
 def test_archives_round_trip(spark):
     big = "é" * 700
     pages = [(1, "http://a/ b\n", big), (2, None, big), (3, "u", "small"), (4, "u", "small"),
