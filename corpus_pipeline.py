@@ -19,6 +19,11 @@ from listwright.llm.secret_scan import scan_secrets
 from listwright.session import saved
 from listwright.sources.tables import table_path
 
+#: Share of five-word shingles from which documents count as near duplicates.
+DUPLICATE_PERCENT = 80
+#: 35 bands of 5 coordinates miss a pair at 80 % similarity once in a million.
+DUPLICATE_BANDS = {"bands": 35, "rows": 5}
+
 
 def _with_text(rows: DataFrame, text, columns: list[str]) -> DataFrame:
     """The given columns with a new text, and its length where that is a column."""
@@ -34,7 +39,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without_duplicates(docs)
+    return without_duplicates(docs, percent=DUPLICATE_PERCENT, **DUPLICATE_BANDS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,13 +8,15 @@ candidates, and every link is confirmed on the full sets.
 Within a bucket no list of all pairs is made. First every member is checked
 against the bucket's first member; that settles almost all of a group of
 copies. What is left are pairs of documents that share a bucket but not yet a
-component. Of those, only pairs whose sizes and unshared shingles still allow
-the wanted similarity are verified, each in the first bucket that both share.
+component. Of those, only pairs whose sizes, unshared shingles and parity bits
+still allow the wanted similarity are verified, each in the first bucket that
+both share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ BANDS = 30
 BAND_ROWS = 6
 
 _SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>"
-_SETS = "doc_id long, n_shingles long, shingles array<long>"
+_SETS = "doc_id long, n_shingles long, shingles array<long>, parity array<long>"
+#: Longs of parity bits for each set.
+PARITY_LONGS = 16
 
 
 def _signature_rows(width: int, bands: int, rows: int):
@@ -56,14 +60,24 @@ def _signature_rows(width: int, bands: int, rows: int):
     return run
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls in each of 64 * PARITY_LONGS classes.
+    Two sets differ in at least as many elements as these bits differ."""
+    counts = np.bincount((found % np.uint64(64 * PARITY_LONGS)).astype(np.int64),
+                         minlength=64 * PARITY_LONGS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_rows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [found.view(np.int64) for found in shingle_sets(batch.column(1), width)]
+            found = list(shingle_sets(batch.column(1), width))
+            sets = [s.view(np.int64) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(sets, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "shingles"])
+                 pa.array(sets, pa.list_(pa.int64())),
+                 pa.array([parity_bits(s) for s in found], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "shingles", "parity"])
     return run
 
 
@@ -98,9 +112,11 @@ def _unshared(sets: DataFrame) -> DataFrame:
 def _apart(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(x, y) pairs that share a bucket but no component and may still be similar.
     One side of each pair lies outside the component of its bucket's head."""
-    about = saved(sets.select("doc_id", "n_shingles").join(_unshared(sets), "doc_id", "left")
+    about = saved(sets.select("doc_id", "n_shingles", "parity")
+                  .join(_unshared(sets), "doc_id", "left")
                   .join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("doc_id", "n_shingles", F.coalesce("alone", F.lit(0)).alias("alone"),
+                  .select("doc_id", "n_shingles", "parity",
+                          F.coalesce("alone", F.lit(0)).alias("alone"),
                           F.coalesce("component", "doc_id").alias("component"))
                   .filter(100 * F.col("alone") <= (100 - percent) * F.col("n_shingles")), "about")
     of_head = links.select(F.col("node").alias("head"), F.col("component").alias("of_head"))
@@ -110,18 +126,22 @@ def _apart(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int)
 
     def side(name: str) -> DataFrame:
         return rows.select("key", *[F.col(c).alias(f"{c}_{name}") for c in (
-            "doc_id", "bands", "n_shingles", "alone", "component", "outside")])
+            "doc_id", "bands", "n_shingles", "parity", "alone", "component", "outside")])
 
     def can_share(a: str, b: str) -> tuple[Column, Column]:
         own = F.col(f"n_shingles_{a}")
         return own - F.col(f"alone_{a}"), own + F.col(f"alone_{b}")
 
     (shared_x, union_x), (shared_y, union_y) = can_share("x", "y"), can_share("y", "x")
+    differing = reduce(Column.__add__, [F.bit_count(
+        F.col("parity_x")[k].bitwiseXOR(F.col("parity_y")[k])) for k in range(PARITY_LONGS)])
+    total = F.col("n_shingles_x") + F.col("n_shingles_y")
     first_shared = F.element_at(F.array_intersect("bands_x", "bands_y"), 1)
     return (side("x").filter("outside_x").join(side("y"), "key")
             .filter((F.col("component_x") != F.col("component_y"))
                     & (~F.col("outside_y") | (F.col("doc_id_x") < F.col("doc_id_y")))
                     & (100 * F.least(shared_x, shared_y) >= percent * F.greatest(union_x, union_y))
+                    & ((100 + percent) * differing <= (100 - percent) * total)
                     & (first_shared == F.col("key")))
             .select(F.col("doc_id_x").alias("x"), F.col("doc_id_y").alias("y")))
 
