@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding whole texts again.
 
 A text is cut into segments where a single space stands between two visible
-characters; a pre-token always starts there, so segments are encoded on their
-own. A segment tree for each document keeps the characters and tokens of every
+characters; a pre-token always starts there, and no special token holds a space,
+so segments are encoded on their own. A segment tree for each document keeps the characters and tokens of every
 segment and their sums. An edit re-encodes the segments it touches, and a
 neighbour where it comes so close to a cut that the cut may move, and updates
 the sums above them.

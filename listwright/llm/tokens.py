@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import partial
 
 import numpy as np
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Strings with an id of their own, which the rank file does not hold.
+SPECIAL_IDS = {"<|endoftext|>": 50256}
 
 
 def default_ranks() -> str:
@@ -18,15 +21,16 @@ def default_ranks() -> str:
 
 
 class Encoder:
-    """Strings that look like special tokens are ordinary text here."""
+    """Special tokens get their own id wherever a text holds them."""
 
     def __init__(self, ranks_path: str):
         import tiktoken
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+        self.encode = partial(tiktoken.Encoding(
+            "byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks,
+            special_tokens=SPECIAL_IDS).encode, allowed_special="all")
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""

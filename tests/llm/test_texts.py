@@ -110,7 +110,8 @@ def test_ids_equal_the_tokenizer_file():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ("", " two  spaces\n\nand é日本 it's 12.5%", prose(5, 50)):
+    for text in ("", " two  spaces\n\nand é日本 it's 12.5%", prose(5, 50), "<|endoftext|>",
+                 "ends with <|endoftext|>  <|endoftext|><|endoftext|>\n and <|endoftext"):
         assert encoder(default_ranks()).encode(text) == plain.encode(
             text, add_special_tokens=False).ids
 
@@ -130,6 +131,21 @@ def test_tree_counts_equal_full_encoding():
             assert text == want and tree.tokens[1] == len(encode(text))
 
 
+def test_tree_counts_follow_special_tokens():
+    encode, rng = encoder(default_ranks()).encode, random.Random(5)
+    parts = ["word", " ", " ", "\n", "<|endoftext|>", "<|endof", "text|>", "<|endof text|>"]
+    for _ in range(60):
+        text = "".join(rng.choices(parts, k=400))
+        tree = TokenTree.of(text, lambda part: len(encode(part)))
+        assert tree.tokens[1] == len(encode(text))
+        for _ in range(30):
+            split = text.find("<|endof text|>", rng.randrange(len(text)))
+            start = split + 7 if split >= 0 else rng.randrange(len(text))
+            stop, new = min(len(text), start + 1), rng.choice(["", "", *parts])
+            text, _ = tree.replace(text, start, stop, new, lambda part: len(encode(part)))
+            assert tree.tokens[1] == len(encode(text))
+
+
 def test_recount_edited(spark):
     counted = count_tokens(spark.createDataFrame(
         [(1, "a short text", [(2, 7, "long"), None]), (2, None, None), (3, "x", [(9, 9, " end")])],
