@@ -98,7 +98,9 @@ def train(docs: DataFrame) -> np.ndarray:
     """The log-likelihood ratio, random over ordinary, of every character pair.
 
     All texts are counted; what reaches the driver is one row for each pair of
-    the alphabet. Without texts every ratio is 0 and no token is random."""
+    the alphabet. Without texts every ratio is 0 and no token is random; from about
+    100 kB of text on, ordinary pairs are known well enough to tell most random
+    tokens."""
     ship_package(docs.sparkSession)
     counts = (docs.select(F.col("text").cast("string"))
               .mapInArrow(_count_rows, "pair long, ordinary long, random long")
@@ -106,10 +108,9 @@ def train(docs: DataFrame) -> np.ndarray:
     tables = np.zeros((2, _N * _N))
     for pair, ordinary, random in counts:
         tables[:, pair] = ordinary, random
-    if not tables[1].any():
-        return np.zeros((_N, _N))
-    # Half an occurrence for each unseen pair keeps all ratios finite. A value found
-    # by two patterns counts twice, which may take more from the rest than it has.
+    # Half an occurrence for each unseen pair keeps all ratios finite, and makes all
+    # pairs equally likely in random strings where no pattern found a value. A value
+    # found by two patterns counts twice, which may take more from the rest than it has.
     ordinary, random = np.maximum(tables, 0).reshape(2, _N, _N) + 0.5
     return (np.log(random / random.sum(1, keepdims=True))
             - np.log(ordinary / ordinary.sum(1, keepdims=True)))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from listwright.llm import mixing, near_duplicates, packing, quality, repeats, secret_scan
 from listwright.llm.token_counts import TokenTree, count_tokens, recount_edited
 from listwright.llm.tokens import default_ranks, encoder
+from listwright.sources.tables import table_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -223,6 +225,20 @@ def test_secrets(spark):
     assert sum(hits[:50]) >= 45 and not any(hits[50:])
 
 
+# The random strings below are made up for the test.
+def test_random_tokens_without_any_known_format(spark, sf001):
+    rng = random.Random(7)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(20)]
+    texts = [r.text for r in spark.read.parquet(table_path(sf001, "documents")).collect()
+             if r.text and not secret_scan.known_spans(r.text)]
+    texts = [f"{text} {key}" for text, key in zip(texts, keys)] + texts[20:]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: r.found for r in secret_scan.scan_secrets(docs, ["doc_id"]).collect()}
+    assert [k for k in got if got[k].spans] == list(range(20))
+    assert [got[k].masked for k in range(20)] == [
+        text.replace(key, "[secret]") for text, key in zip(texts, keys)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
