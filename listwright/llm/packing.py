@@ -3,7 +3,7 @@
 Each task packs the documents it reads as they come, with a bounded number of
 open sequences. A bitset has one bit for each amount of free space that some
 open sequence has, so the tightest fit for a piece is the lowest set bit at or
-above its length. When no open sequence fits and the bound is reached, the
+above its length. When more sequences are open than the bound allows, the
 fullest one closes. Nothing is shuffled, and a task that is run again gives the
 same sequences.
 """
@@ -56,11 +56,11 @@ class BestFit:
             self.next_id += 1
         left = space - length
         if left:
-            if self.n_open == self.most_open:
-                self._take((self.bits & -self.bits).bit_length() - 1)
             self.free[left].append(sequence)
             self.bits |= 1 << left
             self.n_open += 1
+            if self.n_open > self.most_open:
+                self._take((self.bits & -self.bits).bit_length() - 1)
         return sequence, self.size - space
 
 

@@ -118,6 +118,25 @@ def test_ids_equal_the_tokenizer_file():
             text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_ids_of_long_white_space_equal_the_tokenizer_file(space):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    run = space * 1_100_000
+    for text in (run, f"a b{run}c  d", f"x{run}<|endoftext|>{run}"):
+        assert encoder(default_ranks()).encode(text) == plain.encode(
+            text, add_special_tokens=False).ids
+
+
+def test_the_fullest_sequence_closes():
+    packer = packing.BestFit(10, 1, 0)
+    assert packer.put(4) == (0, 0)
+    # The new sequence is fuller than the open one and closes at once.
+    assert packer.put(8) == (1, 0)
+    assert packer.put(2) == (0, 4)
+
+
 def test_tree_counts_equal_full_encoding():
     encode, rng = encoder(default_ranks()).encode, random.Random(4)
     parts = ["word", " ", "  ", "\n", "é", "'s", "12", "...", "日本", " x"]
