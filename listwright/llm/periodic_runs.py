@@ -194,7 +194,8 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
                       .alias("runs")), "periodic-runs")
     found = F.transform(F.coalesce("runs", F.array()), lambda r: F.struct(
         r["start"].alias("start"), r["length"].alias("length"), r["period"].alias("period")))
-    joined = (texts.join(runs, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("key")),
+    # Runs grow with the texts, so they are never broadcast.
+    joined = (texts.join(runs.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("key")),
                          "left").select("doc_id", "text", found.alias("runs")))
     return joined.mapInArrow(_collapse_rows, "doc_id long, runs array<struct<start: long, "
                              "length: long, period: long>>, collapsed string")
