@@ -36,6 +36,8 @@ END = 256
 SYMBOLS = 257
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 1 << 25
+#: Texts of a block that are taken apart at a time.
+PART_ROWS = 2000
 #: Slices of a block whose counts are held apart before they are merged.
 MERGED_SLICES = 8
 
@@ -93,7 +95,7 @@ class _Costs:
 
     def __init__(self, grams: np.ndarray, costs: np.ndarray):
         self.grams, self.costs = grams, costs
-        self.shift = np.uint64(61 - len(grams).bit_length())
+        self.shift = np.uint64(63 - len(grams).bit_length())
         self.held = np.full(1 << (64 - int(self.shift)), -1)
         self.value = np.zeros(len(self.held))
         places = self._places(grams)
@@ -111,33 +113,37 @@ class _Costs:
         return out
 
 
-def _lowered(texts: pa.Array) -> pa.Array:
-    return pc.ascii_lower(texts)
+def _parts(table: pa.Table) -> Iterator[tuple[slice, pa.Array]]:
+    """Rows of a block and their lower-cased texts, a few at a time."""
+    for first in range(0, len(table), PART_ROWS):
+        texts = table["text"].slice(first, PART_ROWS).combine_chunks()
+        yield slice(first, first + len(texts)), pc.ascii_lower(texts)
 
 
 def _block_terms(table: pa.Table) -> pa.Table:
     """Every gram and word of a block, with its count in the training texts."""
-    block, texts = table["block"][0], _lowered(table["text"].combine_chunks())
     trained = ~table["held_out"].to_numpy()
-    parts = []
-    for first, data, offsets in byte_slices(texts):
-        grams, at = text_grams(data, offsets)
-        used = np.repeat(trained[first:first + len(offsets) - 1], np.diff(at)).astype(np.int64)
-        parts.append(_counted(grams, used))
-        if len(parts) == MERGED_SLICES:
-            parts = [_merged(parts)]
-    keys, counts = _merged(parts)
-    words, offsets = split_words(texts)
-    words = words.dictionary_encode()
-    used = np.bincount(words.indices.to_numpy(), np.repeat(trained, np.diff(offsets)),
-                       len(words.dictionary)).astype(np.int64)
-    n = len(words.dictionary) + 1
-    return pa.table({
-        "block": pa.repeat(block, len(keys) + n),
-        "gram": pa.concat_arrays([pa.array(keys), pa.nulls(n, pa.int64())]),
-        "word": pa.concat_arrays([pa.nulls(len(keys), pa.string()), words.dictionary,
-                                  pa.array([_END_WORD])]),
-        "n": np.concatenate([counts, used, [trained.sum()]])})
+    grams, words = [], []
+    for rows, texts in _parts(table):
+        for first, data, offsets in byte_slices(texts):
+            found, at = text_grams(data, offsets)
+            used = trained[rows][first:first + len(offsets) - 1]
+            grams.append(_counted(found, np.repeat(used, np.diff(at)).astype(np.int64)))
+            if len(grams) == MERGED_SLICES:
+                grams = [_merged(grams)]
+        found, at = split_words(texts)
+        found = found.dictionary_encode()
+        used = np.bincount(found.indices.to_numpy(), np.repeat(trained[rows], np.diff(at)),
+                           len(found.dictionary)).astype(np.int64)
+        words.append(pa.table({"word": found.dictionary, "n": used}))
+    words.append(pa.table({"word": [_END_WORD], "n": [int(trained.sum())]}))
+    counted = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
+    keys, counts = _merged(grams)
+    return pa.concat_tables([
+        pa.table({"gram": keys, "word": pa.nulls(len(keys), pa.string()), "n": counts}),
+        pa.table({"gram": pa.nulls(len(counted), pa.int64()), "word": counted["word"],
+                  "n": counted["n_sum"]})]).add_column(
+        0, "block", pa.repeat(table["block"][0], len(keys) + len(counted)))
 
 
 def gram_costs(grams: np.ndarray, counts: np.ndarray, after_one: np.ndarray) -> np.ndarray:
@@ -192,25 +198,29 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.array([values[a:b].sum() for a, b in zip(offsets[:-1], offsets[1:])], values.dtype)
 
 
-def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
-    """Sums of what the grams and words of each text cost."""
-    lowered = _lowered(texts["text"].combine_chunks()) if len(texts) else pa.array([], pa.string())
-    priced = terms.filter(pc.is_valid(terms["gram"])).sort_by("gram")
-    costs = _Costs(priced["gram"].to_numpy(), priced["cost"].to_numpy())
-    scores = [np.zeros(0)]
-    for _, data, offsets in byte_slices(lowered):
-        found, at = text_grams(data, offsets)
-        scores.append(_sums(costs.of(found), at))
-    priced = terms.filter(pc.is_valid(terms["word"])).combine_chunks()
-    words, at = split_words(lowered)
-    where = pc.index_in(words, priced["word"]).to_numpy()
-    end = pc.index_in(pa.scalar(_END_WORD), priced["word"]).as_py()
-    costs, known = priced["cost"].to_numpy(), priced["known"].to_numpy().astype(np.int64)
-    return pa.table({
-        "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(at) + 1,
-        "n_known": _sums(known[where], at) + (known[end] if len(texts) else 0),
-        "base_score": _sums(costs[where], at) + (costs[end] if len(texts) else 0),
-        "score": np.concatenate(scores)})
+def _score_rows(total: int, different: int):
+    def run(texts: pa.Table, terms: pa.Table) -> pa.Table:
+        """Sums of what the grams and words of each text cost."""
+        grams = terms.filter(pc.is_valid(terms["gram"])).select(["gram", "cost"]).sort_by("gram")
+        costs = _Costs(grams["gram"].to_numpy(), grams["cost"].to_numpy())
+        words = terms.filter(pc.is_valid(terms["word"])).select(["word", "n"]).combine_chunks()
+        n = words["n"].to_numpy()
+        unigram, known = np.log10((n + 0.5) / (total + 0.5 * (different + 1))), (n > 0).astype(int)
+        out = []
+        for rows, lowered in _parts(texts):
+            scores = [_sums(costs.of(found), at) for found, at in (
+                text_grams(data, offsets) for _, data, offsets in byte_slices(lowered))]
+            found, at = split_words(lowered)
+            where = pc.index_in(found, words["word"]).to_numpy()
+            end = pc.index_in(pa.scalar(_END_WORD), words["word"]).as_py()
+            part = texts.slice(rows.start, len(lowered))
+            out.append(pa.table({
+                "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": np.diff(at) + 1,
+                "n_known": _sums(known[where], at) + known[end],
+                "base_score": _sums(unigram[where], at) + unigram[end],
+                "score": np.concatenate(scores)}))
+        return pa.concat_tables(out)
+    return run
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -249,14 +259,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     words = saved(terms.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    unigram = F.log10((F.col("n") + 0.5) / (total + 0.5 * (different + 1)))
-    priced = (terms.select("block", "gram").join(costs, "gram")
-              .select("block", "gram", F.lit(None).cast("string").alias("word"), "cost",
-                      F.lit(True).alias("known"))
-              .unionByName(terms.select("block", "word").join(words, "word").select(
-                  "block", F.lit(None).cast("long").alias("gram"), "word", unigram.alias("cost"),
-                  (F.col("n") > 0).alias("known"))))
-    found = texts.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(_score_block, SCORES)
+    priced = (terms.select("block", "gram").join(costs, "gram").unionByName(
+        terms.select("block", "word").join(words, "word"), allowMissingColumns=True))
+    found = texts.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(
+        _score_rows(total, different), SCORES)
     return found.select("doc_id", "held_out", "n_tokens", "n_known",
                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
