@@ -8,7 +8,7 @@ folder and goes on from there, so a lost executor costs no finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.llm.mixing import mixed_documents
@@ -25,36 +25,42 @@ DUPLICATE_PERCENT = 80
 DUPLICATE_BANDS = {"bands": 35, "rows": 5}
 
 
-def _with_text(rows: DataFrame, text, columns: list[str]) -> DataFrame:
-    """The given columns with a new text, and its length where that is a column."""
+def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The given fields of ``row`` with a new text, and its length where that is a column."""
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return rows.select(*[changed[c].alias(c) if c in changed else c for c in columns])
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in columns])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, without their failing lines."""
-    good = assess(docs).filter("quality.kept")
-    return _with_text(good, F.col("quality.cleaned"), docs.columns)
+    """Documents that pass the quality rules, without their failing lines. NULL, empty and
+    short texts are rejected; repeated rows are judged alike, and other columns stay."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    # A filter would be moved below the assessment and repeat it; it cannot pass a generator.
+    judged = assess(rows).select("row", F.explode(F.array("quality")).alias("found"))
+    return _with_text(judged.filter("found.kept"), F.col("found.cleaned"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates. Texts without words are no
+    duplicates of each other, and a repeated row stays once."""
     return without_duplicates(docs, percent=DUPLICATE_PERCENT, **DUPLICATE_BANDS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mask in place of every secret."""
-    found = scan_secrets(docs, docs.columns).select("row.*", "found.masked")
-    return _with_text(found, F.coalesce("masked", "text"), docs.columns)
+    """All documents, with a mask in place of every secret. NULL and empty texts stay as
+    they are, as do repeated rows and other columns."""
+    found = scan_secrets(docs, docs.columns)
+    return _with_text(found, F.coalesce(F.col("found.masked"), F.col("row.text")), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; NULL is a source too, and a
+    NULL text has no weight."""
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, placed in training sequences."""
+    """Token ids of all documents, placed in training sequences. A NULL text is empty."""
     return pack_documents(docs, with_ids=True)
 
 
