@@ -35,9 +35,9 @@ CONTEXT = 5
 END = 256
 SYMBOLS = 257
 #: Bytes of text that are scored together.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Texts of a block that are taken apart at a time.
-PART_ROWS = 2000
+PART_ROWS = 1000
 #: Slices of a block whose counts are held apart before they are merged.
 MERGED_SLICES = 8
 
@@ -113,30 +113,48 @@ class _Costs:
         return out
 
 
-def _parts(table: pa.Table) -> Iterator[tuple[slice, pa.Array]]:
-    """Rows of a block and their lower-cased texts, a few at a time."""
-    for first in range(0, len(table), PART_ROWS):
-        texts = table["text"].slice(first, PART_ROWS).combine_chunks()
-        yield slice(first, first + len(texts)), pc.ascii_lower(texts)
+def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of a batch that go to the same block, compressed together."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch]).sort_by("block")
+        blocks = table["block"].to_numpy()
+        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        packed = []
+        for start, stop in zip(starts, np.append(starts[1:], len(blocks))):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema,
+                                   options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(table.slice(start, stop - start), PART_ROWS)
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks[starts]), pa.array(packed, pa.binary())],
+                                         names=["block", "texts"])
+
+
+def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows of a block, a few at a time, and their lower-cased texts."""
+    for packed in table["texts"]:
+        for part in pa.ipc.open_stream(packed.as_buffer()):
+            yield part, pc.ascii_lower(part["text"])
 
 
 def _block_terms(table: pa.Table) -> pa.Table:
     """Every gram and word of a block, with its count in the training texts."""
-    trained = ~table["held_out"].to_numpy()
-    grams, words = [], []
-    for rows, texts in _parts(table):
+    grams, words, n_trained = [], [], 0
+    for part, texts in _parts(table):
+        trained = ~part["held_out"].to_numpy(zero_copy_only=False)
+        n_trained += int(trained.sum())
         for first, data, offsets in byte_slices(texts):
             found, at = text_grams(data, offsets)
-            used = trained[rows][first:first + len(offsets) - 1]
+            used = trained[first:first + len(offsets) - 1]
             grams.append(_counted(found, np.repeat(used, np.diff(at)).astype(np.int64)))
             if len(grams) == MERGED_SLICES:
                 grams = [_merged(grams)]
         found, at = split_words(texts)
         found = found.dictionary_encode()
-        used = np.bincount(found.indices.to_numpy(), np.repeat(trained[rows], np.diff(at)),
+        used = np.bincount(found.indices.to_numpy(), np.repeat(trained, np.diff(at)),
                            len(found.dictionary)).astype(np.int64)
         words.append(pa.table({"word": found.dictionary, "n": used}))
-    words.append(pa.table({"word": [_END_WORD], "n": [int(trained.sum())]}))
+    words.append(pa.table({"word": [_END_WORD], "n": [n_trained]}))
     counted = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
     keys, counts = _merged(grams)
     return pa.concat_tables([
@@ -207,13 +225,12 @@ def _score_rows(total: int, different: int):
         n = words["n"].to_numpy()
         unigram, known = np.log10((n + 0.5) / (total + 0.5 * (different + 1))), (n > 0).astype(int)
         out = []
-        for rows, lowered in _parts(texts):
+        for part, lowered in _parts(texts):
             scores = [_sums(costs.of(found), at) for found, at in (
                 text_grams(data, offsets) for _, data, offsets in byte_slices(lowered))]
             found, at = split_words(lowered)
             where = pc.index_in(found, words["word"]).to_numpy()
             end = pc.index_in(pa.scalar(_END_WORD), words["word"]).as_py()
-            part = texts.slice(rows.start, len(lowered))
             out.append(pa.table({
                 "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": np.diff(at) + 1,
                 "n_known": _sums(known[where], at) + known[end],
@@ -238,8 +255,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                         F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"),
-                                             F.lit(size // BLOCK_BYTES + 1)))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    texts = texts.withColumn("block", block).mapInArrow(_packed_rows, "block long, texts binary")
     terms = saved(texts.groupBy("block").applyInArrow(
         _block_terms, "block long, gram long, word string, n long"), "terms")
 
