@@ -110,7 +110,38 @@ def merge_companies(companies: DataFrame, decisions: DataFrame) -> MergeResult:
                .unionByName(count_metric(groups, "duplicate_groups"))
                .unionByName(count_metric(merged, "groups_merged"))
                .unionByName(count_metric(deleted, "rows_deleted")))
-    return MergeResult(table, deleted.select("group_key", "id"), changes, metrics)
+    gone = deleted.select("group_key", "id", F.col("_sid").alias("survivor_id"))
+    return MergeResult(table, gone, changes, metrics)
+
+
+def moved_to_survivors(rows: DataFrame, deleted: DataFrame, company_id: str) -> DataFrame:
+    """``rows`` of another table with the ids of deleted companies replaced by those of the
+    companies that survive them, each distinct row once."""
+    gone = deleted.select(F.col("id").alias("_gone"), "survivor_id")
+    moved = F.coalesce("survivor_id", company_id).alias(company_id)
+    return rows.join(gone, F.col(company_id) == F.col("_gone"), "left").select(
+        *[moved if c == company_id else c for c in rows.columns]).distinct()
+
+
+@dataclass
+class FullMergeResult:
+    companies: DataFrame
+    company_services: DataFrame
+    company_industry: DataFrame
+
+
+def merge_with_services(companies: DataFrame, decisions: DataFrame, services: DataFrame,
+                        industries: DataFrame) -> FullMergeResult:
+    """Duplicate companies merged, their services and industries passed on to the survivors."""
+    merged = merge_companies(companies, decisions)
+    return FullMergeResult(merged.table,
+                           moved_to_survivors(services, merged.deleted, "companyservicetype_id"),
+                           moved_to_survivors(industries, merged.deleted, "company_id"))
+
+
+def run_merge_with_services(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_with_services(*[read_table(spark, folder, t) for t in (
+        "companies", "merge_decisions", "company_services", "company_industry")]).company_services
 
 
 def run_merge_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,3 +254,9 @@ def merge_review_sheet(companies: DataFrame, decisions: DataFrame) -> DataFrame:
 def run_interactive_merge_review(spark: SparkSession, folder: str) -> DataFrame:
     return merge_review_sheet(read_table(spark, folder, "companies"),
                               read_table(spark, folder, "merge_decisions"))
+
+MERGED_SERVICES_SQL = _MERGE_BASE.format(picked=_picked()) + """
+SELECT DISTINCT coalesce(mg.sid, s.companyservicetype_id) AS companyservicetype_id, s.servicetype_id
+FROM company_services s LEFT JOIN companies c ON c.id = s.companyservicetype_id
+LEFT JOIN mg ON mg.yelp_url = c.yelp_url
+"""

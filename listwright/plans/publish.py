@@ -18,6 +18,8 @@ from listwright.functions import lookup, text
 from listwright.operators.ids import dense_rank_in_order
 from listwright.operators.slugs import assign_slugs, successor_slug
 from listwright.plans.quality import in_production
+from listwright.plans.subcats import offered_services
+from listwright.session import saved
 from listwright.sources.tables import read_table, taken_slug_rows
 
 # Default run time of the publish job when none is given: the end of the
@@ -118,6 +120,48 @@ def run_publish_accredited(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "partner_slugs")).companies
 
 
+# ------------------------------------------------------------ publish and link
+
+@dataclass
+class LinkedPublishResult:
+    """What one run adds to each table, and the pros that got no services."""
+
+    companies: DataFrame
+    company_industry: DataFrame
+    company_services: DataFrame
+    load_log: DataFrame
+    links: DataFrame
+    rejects: DataFrame
+
+
+def publish_and_link(pros: DataFrame, companies: DataFrame, partner_slugs: DataFrame,
+                     service_types: DataFrame,
+                     run_time: dt.datetime = DEFAULT_RUN_TIME) -> LinkedPublishResult:
+    """Publish the eligible pros and link each new company to the services its pro offers.
+
+    A pro gets services only if its new company is the one row, old rows included, with
+    its profile URL, and only if all its subcategories are known. The log has the lines from
+    which ``parse_load_log`` recovers the ids of all published pros."""
+    new = publish_accredited(pros, companies, partner_slugs, run_time)
+    # Slugs and ids are settled once; every table below starts from the same rows.
+    added = saved(new.companies, "new-companies")
+    log = saved(new.log, "published")
+    holders = companies.select("id", "bbb_url").unionByName(added.select("id", "bbb_url"))
+    links, rejects = offered_services(pros.join(log, "_id", "left_semi"), holders, service_types)
+    lines = log.select("id", F.posexplode(F.array(
+        F.concat(F.lit("pro_mongo_id : "), "_id"), F.concat(F.lit("sql_id: "), F.col("id").cast("string")))))
+    return LinkedPublishResult(
+        added, new.industries,
+        links.select(F.col("company_id").alias("companyservicetype_id"), "servicetype_id"),
+        lines.select((2 * F.col("id") + F.col("pos")).alias("line_no"), F.col("col").alias("value")),
+        links, rejects.unionByName(new.rejects))
+
+
+def run_publish_and_link(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_and_link(*[read_table(spark, folder, t) for t in (
+        "pros", "companies", "partner_slugs", "service_types")]).links
+
+
 _ELIGIBLE = """
 SELECT * FROM pros WHERE in_production AND is_accredited
   AND company_name IS NOT NULL AND company_name NOT IN ('None', 'NoMatch', 'nan')

@@ -42,7 +42,7 @@ def normalise_markers(pros: DataFrame):
             hits.append((c, removed))
         else:
             out.append(F.col(c))
-    agg = [F.sum(h.cast("long") if c != "pro_logo" else h).alias(c) for c, h in hits]
+    agg = [F.coalesce(F.sum(h.cast("long")), F.lit(0)).alias(c) for c, h in hits]
     counts = pros.agg(*agg)
     stack = ", ".join(f"'{c}', `{c}`" for c, _ in hits)
     counts = counts.selectExpr(f"stack({len(hits)}, {stack}) AS (column, replaced)")
@@ -103,7 +103,7 @@ def integrity_report(companies: DataFrame, partner_slugs: DataFrame,
         "dup_slug": F.coalesce(F.col("_slug_n"), F.lit(0)) >= 2,
         "long_slug": F.coalesce(F.length("slug") > 30, F.lit(False)),
         "subdomain_differs": ~F.col("subdomain").eqNullSafe(F.col("slug")),
-        "bad_zip": ~F.coalesce(F.col("zip_code").rlike("^[0-9]{5}$"), F.lit(False)),
+        "bad_zip": ~F.coalesce(F.col("zip_code").rlike(r"^[0-9]{5}\z"), F.lit(False)),
         "no_industry": ind == 0,
         "many_industries": ind >= 2,
     }

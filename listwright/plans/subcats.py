@@ -56,6 +56,26 @@ def service_lookup(service_types: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.max("id").alias("servicetype_id")))
 
 
+def offered_services(pros: DataFrame, companies: DataFrame,
+                     service_types: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((_id, company_id, servicetype_id), (_id, reason)): the services that each pro offers,
+    all or none, and why a pro gets none. ``companies`` needs ``id`` and ``bbb_url``; exactly
+    one of them must hold the pro's URL."""
+    per_url = (companies.filter(F.col("bbb_url").isNotNull()).groupBy("bbb_url")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("company_id")))
+    with_company = pros.select("_id", "bbb_url", "subcats").join(per_url, "bbb_url", "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    offers = F.coalesce(F.size("subcats"), F.lit(0)) > 0
+    items = (with_company.filter(n == 1)
+             .select("_id", "company_id", F.explode(F.array_distinct("subcats")).alias("key"))
+             .join(broadcast_if_small(service_lookup(service_types)), "key", "left"))
+    unknown = items.filter("servicetype_id IS NULL").select("_id").distinct()
+    rejects = with_company.filter((n != 1) | ~offers).select(
+        "_id", F.when(n == 0, "no_company").when(n > 1, "several_companies").otherwise("no_subcats")
+        .alias("reason")).unionByName(unknown.withColumn("reason", F.lit("unknown_subcat")))
+    return items.join(unknown, "_id", "left_anti").select("_id", "company_id", "servicetype_id"), rejects
+
+
 def link_subcategories(load_log: DataFrame, pros: DataFrame, companies: DataFrame,
                        service_types: DataFrame, company_services: DataFrame) -> LinkResult:
     parsed = parse_load_log(load_log)
@@ -65,32 +85,13 @@ def link_subcategories(load_log: DataFrame, pros: DataFrame, companies: DataFram
     by_name = (pros.join(names.distinct(), "company_name", "left_semi")
                .groupBy("company_name").agg(F.min("_id").alias("_id")).select("_id"))
     chosen = by_id.unionByName(by_name).distinct()
-    p = pros.join(chosen, "_id", "left_semi").select("_id", "bbb_url", "subcats")
-
-    per_url = (companies.filter(F.col("bbb_url").isNotNull()).groupBy("bbb_url")
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("company_id")))
-    with_company = p.join(per_url, "bbb_url", "left")
-    company_ok = F.coalesce(F.col("_n"), F.lit(0)) == 1
-
-    lookup = broadcast_if_small(service_lookup(service_types))
-    items = (with_company.filter(company_ok)
-             .select("_id", "company_id", F.explode(F.array_distinct("subcats")).alias("key"))
-             .join(lookup, "key", "left"))
-    per_pro = items.groupBy("_id").agg(
-        F.max(F.col("servicetype_id").isNull().cast("int")).alias("_unknown"))
-    good = per_pro.filter(F.col("_unknown") == 0).select("_id")
-    pairs = (items.join(good, "_id", "left_semi")
-             .select(F.col("company_id").alias("companyservicetype_id"), "servicetype_id")
-             .distinct())
+    offered, rejects = offered_services(pros.join(chosen, "_id", "left_semi"), companies,
+                                        service_types)
+    pairs = offered.select(F.col("company_id").alias("companyservicetype_id"),
+                           "servicetype_id").distinct()
     existing = company_services.select("companyservicetype_id", "servicetype_id").distinct()
     links = pairs.join(existing, ["companyservicetype_id", "servicetype_id"], "left_anti")
-
-    company_rejects = with_company.filter(~company_ok).select(
-        "_id", F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("no_company"))
-        .otherwise(F.lit("several_companies")).alias("reason"))
-    subcat_rejects = per_pro.filter(F.col("_unknown") == 1).select(
-        "_id", F.lit("unknown_subcat").alias("reason"))
-    return LinkResult(links, company_rejects.unionByName(subcat_rejects))
+    return LinkResult(links, rejects)
 
 
 def run_link_subcategories(spark: SparkSession, folder: str) -> DataFrame:

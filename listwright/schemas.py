@@ -73,6 +73,11 @@ LOAD_LOG = _struct("line_no bigint, value string")
 MERGE_DECISIONS = _struct(
     "group_key string, column_name string, choice_id bigint, skip boolean")
 
+CORPUS = _struct(
+    "mongoid string, bbb_url string, yelp_url string, pro_url string, pro_text string, "
+    "bbb_overview array<string>, bbb_categories array<string>, "
+    "bbb_products_services array<string>")
+
 TABLES = {
     "pros": PROS,
     "companies": COMPANIES,
@@ -85,6 +90,7 @@ TABLES = {
     "partner_slugs": PARTNER_SLUGS,
     "load_log": LOAD_LOG,
     "merge_decisions": MERGE_DECISIONS,
+    "corpus": CORPUS,
 }
 
 # Fields a crawl item (patch) can carry, in table order.

@@ -58,11 +58,18 @@ def write_result(result, folder: str, **names: str) -> dict[str, str]:
             for field, df in tables.items() if isinstance(df, DataFrame)}
 
 
+#: How seed files are written: quoted values may hold line breaks, quotes inside them are
+#: doubled, and a backslash is a character like any other.
+SEED_CSV = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "emptyValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Seed list as CSV with a header: every field is read as a string."""
-    return (spark.read.schema(schemas.SEEDS).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(path))
+    """The seed list from UTF-8 CSV files with a header. Every value is text and comes back
+    as written; a missing one is ''. A file is read by one task, as records may span
+    lines, so a large list belongs in several files."""
+    rows = spark.read.schema(schemas.SEEDS).options(**SEED_CSV).csv(path)
+    return rows.select(*[F.coalesce(c, F.lit("")).alias(c) for c in rows.columns])
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Pass on only the first item seen for each profile URL.
 
-"First" is by event time: the smallest ``emitted_at`` (then ``patch_id``),
-so an item that arrives late but was emitted earliest still wins. Every
-micro-batch appends its own first item per URL to a table, and the answer is the
-earliest row per URL there. That table is the set of seen URLs: a restart finds
-it again, and the stream itself holds no state for a URL. Re-delivered items and
-re-run batches add rows that cannot change the earliest one. With
-``allowed_lateness`` re-deliveries are dropped before they are written; the ids
-kept for that expire behind the watermark.
+"First" is by event time: the smallest ``emitted_at`` (then ``patch_id``), so an item
+that arrives late but was emitted earliest still wins. A micro-batch is reduced to its own
+first item per URL and compared with the items passed on before; only items of new URLs,
+and earlier items of known ones, are passed on. What was passed on is the memory of the
+stream: a restart finds it again, and a batch that is run twice passes nothing on the
+second time. With ``allowed_lateness`` a URL is forgotten when that much event time has
+gone by since its item, and repeated deliveries are dropped by the watermark.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from listwright.streaming.common import (
 )
 
 OUT = ["bbb_url", "patch_id", "emitted_at", "source"]
+CHANGES = "bbb_url string, patch_id bigint, emitted_at timestamp, source string"
 
 
 def first_per_url(items: DataFrame) -> DataFrame:
@@ -43,12 +43,21 @@ def stream_first_seen(spark: SparkSession, patches_stream: DataFrame, state_dir:
                  .dropDuplicatesWithinWatermark(["patch_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first_per_url(batch).write.mode("append").parquet(changes_path)
+        first = first_per_url(batch).persist()
+        known = stored_rows(spark, changes_path, CHANGES)
+        if allowed_lateness:
+            latest = known.agg(F.max("emitted_at")).first()[0]
+            known = known.filter(F.col("emitted_at") >= F.lit(latest) - F.expr(
+                f"INTERVAL {allowed_lateness}")) if latest else known
+        seen = known.groupBy(F.col("bbb_url").alias("_url")).agg(
+            F.min(F.struct("emitted_at", "patch_id")).alias("_seen"))
+        unseen = first.join(seen, F.col("bbb_url") == F.col("_url"), "left").filter(
+            F.col("_seen").isNull() | (F.struct("emitted_at", "patch_id") < F.col("_seen")))
+        unseen.select(*OUT).write.mode("append").parquet(changes_path)
+        first.unpersist()
 
     run_available(items, handle, f"{root}/_checkpoint")
-    return first_per_url(stored_rows(
-        spark, changes_path,
-        "bbb_url string, patch_id bigint, emitted_at timestamp, source string"))
+    return first_per_url(stored_rows(spark, changes_path, CHANGES))
 
 
 def run_stream_first_seen_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = ["pros", "companies", "company_industry", "company_services",
           "service_types", "crawl_pages", "pro_patches", "seeds", "partner_slugs",
-          "load_log", "merge_decisions"]
+          "load_log", "merge_decisions", "corpus"]
 
 
 def duck(folder: str):

@@ -6,13 +6,14 @@ first search and the joins are written out here independently.
 """
 
 import os
-from collections import deque
+from collections import Counter, deque
 
 import pytest
 
 from listwright.functions import html as H
 from listwright.operators import extract as X
 from listwright.plans import crawl as C
+from listwright.plans.seeds import run_search_urls
 from listwright.sources.tables import read_table
 
 
@@ -286,28 +287,72 @@ def test_refresh_parses_each_needed_page_once_and_reports_changes(spark, odd, mo
                                           if before[r.kept_id][c] != after[r.kept_id][c]}
 
 
-def test_stored_corpus_keeps_what_items_do_not_hold(spark):
-    kind = ("mongoid string, bbb_url string, yelp_url string, pro_url string, pro_text string, "
-            "bbb_overview array<string>, bbb_categories array<string>, "
-            "bbb_products_services array<string>")
-    stored = spark.createDataFrame([
-        ("a", "b1", "y1", "http://a", "text", ["o"], ["c"], ["p"]),
-        ("z", "b9", None, "http://z", "old", ["o"], [], [])], kind)
-    items = spark.createDataFrame([
-        ("a", "b1", None, "http://a", None, [], [], [], ["bbb_url", "yelp_url", "pro_url"]),
-        ("n", "b2", None, "http://n", None, [], [], [], ["bbb_url", "yelp_url", "pro_url"])],
-        kind + ", held array<string>")
-    got = {r.mongoid: tuple(r)[1:] for r in C.patch_corpus(stored, items).collect()}
-    assert got == {"a": ("b1", None, "http://a", "text", ["o"], ["c"], ["p"]),
-                   "z": ("b9", None, "http://z", "old", ["o"], [], []),
-                   "n": ("b2", None, "http://n", None, [], [], [])}
-
-
-def test_corpus_update_without_pages_changes_nothing(spark, odd):
-    pros, pages = read_table(spark, odd, "pros"), read_table(spark, odd, "crawl_pages")
-    stored = C.build_corpus(pros, pages)
-    again = C.update_corpus(pros, pages.limit(0), stored)
-    assert sorted(map(str, again.collect())) == sorted(map(str, stored.collect()))
+def without_slash(url):
+    return url[:-1] if url.endswith("/") else url
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_refresh_corpus(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    corpus, pages = read_table(spark, folder, "corpus"), read_table(spark, folder, "crawl_pages")
+    fetched = pages.collect()
+    sites, profiles, want = _latest(fetched, lambda r: without_slash(r.url)), _latest(fetched), {}
+    for r in corpus.collect():
+        want[r.mongoid] = row = r.asDict()
+        if (r.pro_url or "").startswith("http"):
+            site, profile = sites.get(without_slash(r.pro_url)), profiles.get(r.bbb_url)
+            if site:
+                row["pro_text"] = X.body_text(H.parse(site.html), site.url)
+            if profile:
+                row |= X.corpus_sections(H.parse(profile.html), profile.url)
+    new = C.refresh_corpus(corpus, pages)
+    got = {r.mongoid: r.asDict() for r in new.collect()}
+    assert got == want and new.columns == corpus.columns
+    assert any(got[r.mongoid]["pro_text"] != r.pro_text for r in corpus.collect())
+    again = C.refresh_corpus(new, pages)
+    assert {r.mongoid: r.asDict() for r in again.collect()} == got
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_fetch_list(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    pages = read_table(spark, folder, "crawl_pages")
+    stored = {p.url for p in pages.select("url", "http_status").collect() if p.http_status == 200}
+    sites = {without_slash(u) for u in stored}
+    pros = read_table(spark, folder, "pros").collect()
+    groups = Counter(p.bbb_url for p in pros if not p.in_production and (p.bbb_url or "").startswith(
+        "https://www.bureau.example"))
+    want = {("refresh_profiles", u) for u, n in groups.items() if n > 1 and u not in stored}
+    for p in pros:
+        if (p.pro_url or "").startswith("http"):
+            if without_slash(p.pro_url) not in sites:
+                want.add(("build_corpus", p.pro_url))
+            if (p.bbb_url or "").startswith("http") and p.bbb_url not in stored:
+                want.add(("build_corpus", p.bbb_url))
+    rows = [tuple(r) for r in C.run_fetch_list(spark, folder).collect()]
+    assert len(rows) == len(set(rows))
+    found = {job: {u for j, u in rows if j == job} for job, _ in rows}
+    assert found["refresh_profiles"] == {u for j, u in want if j == "refresh_profiles"}
+    assert found["build_corpus"] == {u for j, u in want if j == "build_corpus"}
+    searched = {r.url for r in run_search_urls(spark, folder).collect()}
+    listed = {r.bbb_url for r in C.run_discover_listings(spark, folder).collect()
+              if (r.bbb_url or "").startswith("https://www.bureau.example")}
+    assert found["discover_listings"] == (searched | listed) - stored
+    assert not found["discover_franchises"] & stored
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_profile_refresh_audit(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    before = {r._id: r for r in read_table(spark, folder, "pros").collect()}
+    after = {r._id: r for r in C.run_refresh_profiles(spark, folder).collect()}
+    rows = C.run_profile_refresh_audit(spark, folder).collect()
+    assert rows and len({r.bbb_url for r in rows}) == len(rows)
+    assert {i for r in rows for i in r.deleted_ids} == before.keys() - after.keys()
+    for r in rows:
+        assert r.deleted_ids == sorted(i for i, p in before.items() if p.bbb_url == r.bbb_url and i != r.kept_id)
+        assert r.changed == sorted(c for c in before[r.kept_id].asDict()
+                                   if before[r.kept_id][c] != after[r.kept_id][c])
 
 
 def test_job_result_is_written_whole(spark, odd, tmp_path):

@@ -110,6 +110,18 @@ def test_first_seen_restart_late_and_redelivered(spark, odd, lateness):
     assert_same(got, odd, first_seen.FIRST_SEEN_SQL)
 
 
+def test_first_seen_passes_on_new_or_earlier_items_only(spark, odd):
+    """The whole table arrives three times: nothing is passed on after the first time."""
+    patches = read_table(spark, odd, "pro_patches")
+    src = tempfile.mkdtemp(prefix="patches-", dir="/tmp")
+    for _ in range(3):
+        patches.coalesce(1).write.mode("append").parquet(f"{src}/pro_patches.parquet")
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    first_seen.stream_first_seen(spark, stream_table(spark, src, "pro_patches", max_files_per_trigger=1), state)
+    passed = spark.read.schema(first_seen.CHANGES).parquet(f"{state}/changes")
+    assert passed.count() == patches.filter("bbb_url IS NOT NULL").select("bbb_url").distinct().count()
+
+
 def test_profile_stream_restart_and_redelivery(spark, odd):
     """Pages in three files of random order, then a restart that sees every
     page once more: the result equals the batch extraction."""

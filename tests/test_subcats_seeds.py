@@ -5,6 +5,7 @@ import pytest
 from listwright.plans import seeds as sd
 from listwright.plans import subcats as q
 from listwright.plans.columns import _CLEAN_TEXT, _SPECIAL
+from listwright.sources.tables import read_seed_csv
 from oracle import assert_same
 
 LINK_SQL = f"""
@@ -69,3 +70,13 @@ def test_search_urls_encoding(spark):
     assert "find_text=Caf%C3%A9%2F%C3%A9&page=1" in urls[("Café/é", 1)]
     m = {r.metric: r.value for r in res.metrics.collect()}
     assert m == {"seeds_read": 5, "seeds_kept": 2}
+
+
+def test_seed_csv_comes_back_as_written(spark, tmp_path):
+    # Seeds made up for the test.
+    text = ('zip_code,category\n01234," Heat, ""Air"" \\ "\n,\n 7,"two\nlines\r\nand\\"\n,"\\"\n'
+            'zip_code,category\né,\'x\'\n').encode()
+    (tmp_path / "seeds.csv").write_bytes(text)
+    got = [tuple(r) for r in read_seed_csv(spark, str(tmp_path / "seeds.csv")).collect()]
+    assert got == [("01234", ' Heat, "Air" \\ '), ("", ""), (" 7", "two\nlines\r\nand\\"), ("", "\\"),
+                   ("zip_code", "category"), ("é", "'x'")]
