@@ -35,9 +35,11 @@ CONTEXT = 5
 END = 256
 SYMBOLS = 257
 #: Bytes of text that are scored together.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 3 << 23
 #: Texts of a block that are taken apart at a time.
 PART_ROWS = 1000
+#: Texts that are sorted by block at a time.
+PACKED_ROWS = 4000
 #: Slices of a block whose counts are held apart before they are merged.
 MERGED_SLICES = 8
 
@@ -114,20 +116,21 @@ class _Costs:
 
 
 def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of a batch that go to the same block, compressed together."""
+    """Texts that go to the same block, a few compressed together."""
     for batch in batches:
-        table = pa.Table.from_batches([batch]).sort_by("block")
-        blocks = table["block"].to_numpy()
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        packed = []
-        for start, stop in zip(starts, np.append(starts[1:], len(blocks))):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema,
-                                   options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_table(table.slice(start, stop - start), PART_ROWS)
-            packed.append(sink.getvalue().to_pybytes())
-        yield pa.RecordBatch.from_arrays([pa.array(blocks[starts]), pa.array(packed, pa.binary())],
-                                         names=["block", "texts"])
+        for first in range(0, batch.num_rows, PACKED_ROWS):
+            table = pa.Table.from_batches([batch.slice(first, PACKED_ROWS)]).sort_by("block")
+            blocks = table["block"].to_numpy()
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            packed = []
+            for start, stop in zip(starts, np.append(starts[1:], len(blocks))):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, table.schema,
+                                       options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(table.slice(start, stop - start), PART_ROWS)
+                packed.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks[starts]), pa.array(packed, pa.binary())],
+                                             names=["block", "texts"])
 
 
 def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -135,6 +138,8 @@ def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     for packed in table["texts"]:
         for part in pa.ipc.open_stream(packed.as_buffer()):
             yield part, pc.ascii_lower(part["text"])
+    # The worker goes on to other blocks, and should not hold more than one needs.
+    pa.default_memory_pool().release_unused()
 
 
 def _block_terms(table: pa.Table) -> pa.Table:
