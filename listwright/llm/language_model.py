@@ -37,7 +37,7 @@ SYMBOLS = 257
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 3 << 23
 #: Texts of a block that are taken apart at a time.
-PART_ROWS = 1000
+PART_ROWS = 3000
 #: Texts that are sorted by block at a time.
 PACKED_ROWS = 4000
 #: Slices of a block whose counts are held apart before they are merged.
@@ -134,9 +134,14 @@ def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The rows of a block, a few at a time, and their lower-cased texts."""
-    for packed in table["texts"]:
-        for part in pa.ipc.open_stream(packed.as_buffer()):
+    """The rows of a block, a few thousand at a time, and their lower-cased texts."""
+    held: list[pa.RecordBatch] = []
+    last = len(table) - 1
+    for k, packed in enumerate(table["texts"]):
+        held += pa.ipc.open_stream(packed.as_buffer())
+        if k == last or sum(part.num_rows for part in held) >= PART_ROWS:
+            part, = pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
             yield part, pc.ascii_lower(part["text"])
     # The worker goes on to other blocks, and should not hold more than one needs.
     pa.default_memory_pool().release_unused()
