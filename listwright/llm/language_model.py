@@ -35,9 +35,9 @@ CONTEXT = 5
 END = 256
 SYMBOLS = 257
 #: Bytes of text that are scored together.
-BLOCK_BYTES = 3 << 23
+BLOCK_BYTES = 5 << 22
 #: Texts of a block that are taken apart at a time.
-PART_ROWS = 3000
+PART_ROWS = 1000
 #: Texts that are sorted by block at a time.
 PACKED_ROWS = 4000
 #: Slices of a block whose counts are held apart before they are merged.
@@ -134,7 +134,7 @@ def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The rows of a block, a few thousand at a time, and their lower-cased texts."""
+    """The rows of a block, a thousand or so at a time, and their lower-cased texts."""
     held: list[pa.RecordBatch] = []
     last = len(table) - 1
     for k, packed in enumerate(table["texts"]):
@@ -143,8 +143,9 @@ def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
             part, = pa.Table.from_batches(held).combine_chunks().to_batches()
             held = []
             yield part, pc.ascii_lower(part["text"])
-    # The worker goes on to other blocks, and should not hold more than one needs.
-    pa.default_memory_pool().release_unused()
+            # The worker goes on to other texts, and should not hold more than these need.
+            del part
+            pa.default_memory_pool().release_unused()
 
 
 def _block_terms(table: pa.Table) -> pa.Table:
