@@ -2,12 +2,10 @@
 
 A new business takes its base slug; while that is taken (by a stored table or
 by a business earlier in the run) it steps to the successor slug. The walk is
-sequential by definition, but two walks can only meet when their slugs
-share a *chain key*: successor steps change digits and hyphens, append
-'-1', cut to 28 characters or delete the last ASCII letter, so the first
-characters of a slug, digits and hyphens aside, stay fixed along its chain. Rows are therefore grouped by
-chain key and each group is settled on its own, with the taken slugs of that
-key only:
+sequential by definition, but most successor steps change digits and hyphens
+only, so a walk mostly keeps its *chain key*: the slug without digits and hyphens.
+Rows are therefore grouped by chain key and each group is settled on its own, with
+the taken slugs of that key only:
 
 * groups whose bases are all distinct and untaken keep their bases, with no
   Python at all;
@@ -25,10 +23,11 @@ key only:
 * the remaining groups are walked in order inside one pandas task per group
   (``cogroup().applyInPandas``).
 
-A walk that leaves its key (very short or digit-heavy names) is detected;
-only the coarser-key groups that contain such a walk are settled again at
-the next, coarser key, so the result always equals the global sequential
-walk and a single odd name never pulls the whole run into one task.
+A walk that leaves its key (long or digit-heavy names, which lose letters on the
+way) names the keys that it enters. Keys joined by such walks are merged into one
+group (connected components), and only the merged groups are settled again, until
+no walk leaves its group. The result always equals the global sequential walk, and
+an odd name only meets the names whose slugs it runs into.
 """
 
 from __future__ import annotations
@@ -40,6 +39,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listwright.operators.components import connected_components
 from listwright.operators.ids import dense_rank_in_order
 from listwright.operators.joins import broadcast_if_small
 from listwright.session import checkpoint_root, ship_package
@@ -53,8 +53,7 @@ POSITION_BLOCK = 4096
 # Arrivals of one name from which its group stops being walked whole in one
 # task: the name is settled in closed form (alone or beside the others).
 HOT_MIN_ARRIVALS = 10_000
-# Chain-key lengths, finest first; 30 characters are the whole of any slug.
-_KEY_LEVELS = (30, 12, 4, 0)
+_SETTLED = "_row string, base string, slug string, _k string, entered array<string>"
 
 
 def _col(c) -> Column:
@@ -105,40 +104,46 @@ def successor_py(slug: str) -> str:
     return out
 
 
-def chain_key_py(slug: str, level: int) -> str:
-    return re.sub("[0-9-]", "", slug)[:level]
-
-
-def chain_key(c, level: int) -> Column:
-    return F.substring(F.regexp_replace(_col(c), "[0-9-]", ""), 1, level) \
-        if level > 0 else F.lit("")
-
-
-def _walk_group(level: int):
-    def walk(new: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
-        if new.empty:
-            return pd.DataFrame({"_row": pd.Series([], dtype="string"),
-                                 "base": pd.Series([], dtype="string"),
-                                 "slug": pd.Series([], dtype="string"),
-                                 "escaped": pd.Series([], dtype="bool")})
-        key = new["_k"].iloc[0]
-        used = set(taken["slug"].tolist())
-        last: dict[str, str] = {}
-        slugs, escaped = [], False
-        ordered = new.sort_values(["_ord", "_row"], kind="stable")
-        for base in ordered["base"].tolist():
-            cand = last.get(base, base)
-            while cand in used:
-                cand = successor_py(cand)
-                if chain_key_py(cand, level) != key:
-                    escaped = True
-            used.add(cand)
-            last[base] = cand
-            slugs.append(cand)
-        return pd.DataFrame({"_row": ordered["_row"].astype(str).tolist(),
-                             "base": ordered["base"].tolist(), "slug": slugs,
-                             "escaped": [escaped] * len(slugs)})
-    return walk
+def chain_key_py(slug: str) -> str:
+    return re.sub("[0-9-]", "", slug)
+
+
+def chain_key(c) -> Column:
+    return F.regexp_replace(_col(c), "[0-9-]", "")
+
+
+def _walked(rows: pd.DataFrame, slugs: list[str], entered: list[list[str]]) -> pd.DataFrame:
+    return pd.DataFrame({"_row": rows["_row"].astype(str).tolist(), "base": rows["base"].tolist(),
+                         "slug": slugs, "_k": rows["_k"].tolist(), "entered": entered})
+
+
+def _walk_group(new: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
+    if new.empty:
+        return _walked(new, [], [])
+    own = {new["_k"].iloc[0], *taken["member"].dropna()}
+    used = set(taken["slug"].dropna())
+    last: dict[str, str] = {}
+    slugs, entered = [], []
+    ordered = new.sort_values(["_ord", "_row"], kind="stable")
+    for base in ordered["base"].tolist():
+        cand, foreign = last.get(base, base), set()
+        while cand in used:
+            cand = successor_py(cand)
+            foreign |= {chain_key_py(cand)} - own
+        used.add(cand)
+        last[base] = cand
+        slugs.append(cand)
+        entered.append(sorted(foreign))
+    return _walked(ordered, slugs, entered)
+
+
+def _grouped(df: DataFrame, slug: str, merged: DataFrame | None) -> DataFrame:
+    """``df`` with its group ``_k``: the chain key, or the group that this key was merged into."""
+    keyed = df.withColumn("_k", chain_key(slug))
+    if merged is None:
+        return keyed
+    return (keyed.join(broadcast_if_small(merged), "_k", "left")
+            .withColumn("_k", F.coalesce("_group", "_k")).drop("_group"))
 
 
 def assign_slugs(new: DataFrame, taken: DataFrame, id_col: str, base_col: str,
@@ -150,27 +155,26 @@ def assign_slugs(new: DataFrame, taken: DataFrame, id_col: str, base_col: str,
     taken_d = taken.select("slug").filter(F.col("slug").isNotNull()).distinct()
     checkpoint_root(new.sparkSession)
     ship_package(new.sparkSession)
-    settled = None
-    todo = rows
-    for i, level in enumerate(_KEY_LEVELS):
-        out = _assign_at_level(todo, taken_d, level).checkpoint(eager=True)
+    todo, settled, crossings, merged = _grouped(rows, "base", None), None, None, None
+    while True:
+        out = _settle(todo, _grouped(taken_d, "slug", merged), merged).checkpoint(eager=True)
         settled = out if settled is None else (
             settled.join(out.select("_row"), "_row", "left_anti").unionByName(out))
-        if level == 0:
-            break
-        coarser = _KEY_LEVELS[i + 1]
-        # every row of a coarser key that holds an escaped walk is settled again
-        redo = out.filter("escaped").select(chain_key("base", coarser).alias("_ck")).distinct()
-        if redo.isEmpty():
-            break
-        todo = rows.join(redo, chain_key("base", coarser) == F.col("_ck"), "left_semi")
-    return settled.select(F.col("_row").alias(id_col), "slug")
-
-
-def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame:
-    """(_row, base, slug, escaped) for ``rows`` with chain keys of ``level``."""
-    r = rows.withColumn("_k", chain_key("base", level))
-    t = taken.withColumn("_k", chain_key("slug", level))
+        crossed = out.select("_k", F.explode("entered").alias("_entered")).distinct()
+        if crossed.isEmpty():
+            return settled.select(F.col("_row").alias(id_col), "slug")
+        crossings = crossed if crossings is None else crossings.unionByName(crossed)
+        merged = connected_components(crossings, "_k", "_entered").select(
+            F.col("node").alias("_k"), F.col("component").alias("_group"))
+        # every row of a group that a walk left or entered is settled again
+        again = (crossed.join(merged, "_k", "left")
+                 .select(F.coalesce("_group", "_k").alias("_k")).distinct())
+        todo = _grouped(rows, "base", merged).join(broadcast_if_small(again), "_k", "left_semi")
+
+
+def _settle(r: DataFrame, t: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The rows ``r`` with their slugs, each group ``_k`` on its own, and the chain keys
+    outside the group that a row's walk ``entered``. ``t`` holds the taken slugs by group."""
     hit = t.select(F.col("slug").alias("base"), F.lit(True).alias("_taken"))
     taken_n = t.groupBy("_k").agg(F.count(F.lit(1)).alias("_p"))
     stats = (r.join(hit, "base", "left").groupBy("_k")
@@ -198,108 +202,101 @@ def _assign_at_level(rows: DataFrame, taken: DataFrame, level: int) -> DataFrame
     r = r.join(broadcast_if_small(kind), "_k").checkpoint(eager=True)
     present = {row._kind for row in r.select("_kind").distinct().collect()}
     parts = [r.filter(F.col("_kind") == "clean").select(
-        "_row", "base", F.col("base").alias("slug"), F.lit(False).alias("escaped"))]
+        "_row", "base", F.col("base").alias("slug"), "_k", F.array().cast("array<string>").alias("entered"))]
+    # what a walk must know: the taken slugs and the chain keys of its group
+    known = t.select("_k", "slug", F.lit(None).cast("string").alias("member"))
+    if merged is not None:
+        known = known.unionByName(merged.select(
+            F.col("_group").alias("_k"), F.lit(None).cast("string").alias("slug"),
+            F.col("_k").alias("member")))
     if "single" in present:
         parts.append(_settle_single_names(r.filter(F.col("_kind") == "single"), t))
     if "hot" in present:
-        parts.append(_settle_hot_groups(r.filter(F.col("_kind") == "hot"), t, level))
+        parts.append(_settle_hot_groups(r.filter(F.col("_kind") == "hot"), t, known))
     if "walk" in present:
         busy = r.filter(F.col("_kind") == "walk").select("_row", "base", "_ord", "_k")
-        busy_taken = t.join(busy.select("_k").distinct(), "_k", "left_semi")
-        parts.append(busy.groupBy("_k").cogroup(busy_taken.groupBy("_k"))
-                     .applyInPandas(_walk_group(level),
-                                    "_row string, base string, slug string, escaped boolean"))
+        busy_known = known.join(busy.select("_k").distinct(), "_k", "left_semi")
+        parts.append(busy.groupBy("_k").cogroup(busy_known.groupBy("_k"))
+                     .applyInPandas(_walk_group, _SETTLED))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def _settle_hot_groups(r: DataFrame, taken: DataFrame, level: int) -> DataFrame:
+def _settle_hot_groups(r: DataFrame, taken: DataFrame, known: DataFrame) -> DataFrame:
     """Groups with a busy digit-free name ``_hb`` and a few other names."""
     ranked = _rank_in_group(r.select("_row", "base", "_ord", "_k", "_hb"),
                             ["_k", "_ord", "_row"], "_gp")
     is_hot = F.col("base") == F.col("_hb")
     others = ranked.filter(~is_hot)
-    others_taken = taken.join(others.select("_k").distinct(), "_k", "left_semi")
-    walked = (others.groupBy("_k").cogroup(others_taken.groupBy("_k"))
-              .applyInPandas(_walk_beside_hot(level), "_row string, base string, slug string, "
-                             "escaped boolean, _k string")
-              .checkpoint(eager=True))
-    escaped_keys = (walked.filter("escaped").select("_k").distinct()
-                    .withColumn("_esc", F.lit(True)))
+    others_known = known.join(others.select("_k").distinct(), "_k", "left_semi")
+    walked = (others.groupBy("_k").cogroup(others_known.groupBy("_k"))
+              .applyInPandas(_walk_beside_hot, _SETTLED).checkpoint(eager=True))
     # one row per busy group: at most (rows / HOT_MIN_ARRIVALS) of them
     groups = r.select("_k", F.col("_hc").alias("_n"),
                       (F.col("_p") + F.col("_n") - F.col("_hc")).alias("_p")).distinct()
     busy = (ranked.filter(is_hot).join(broadcast_if_small(groups), "_k")
             .select("_row", "base", "_ord", "_k", "_n", "_p"))
     blocked = taken.select("_k", "slug").unionByName(walked.select("_k", "slug"))
-    settled = (_settle_single_names(busy, blocked, with_key=True)
-               .join(escaped_keys, "_k", "left")
-               .select("_row", "base", "slug", F.coalesce("_esc", F.lit(False)).alias("escaped")))
-    return walked.drop("_k").unionByName(settled)
-
-
-def _walk_beside_hot(level: int):
-    def walk(others: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
-        cols = ["_row", "base", "slug", "escaped", "_k"]
-        if others.empty:
-            return pd.DataFrame({c: pd.Series([], dtype="bool" if c == "escaped" else "string")
-                                 for c in cols})
-        key, hot = others["_k"].iloc[0], others["_hb"].iloc[0]
-        on_chain = re.compile(re.escape(hot) + r"-([1-9][0-9]*)\Z")
-
-        def position(s: str):
-            if s == hot:
-                return 0
-            m = on_chain.match(s)
-            return int(m.group(1)) if m else None
-
-        taken_set = set(taken["slug"].tolist())
-        blocked = sorted({p for p in map(position, taken_set) if p is not None})
-        blocked_set, assigned = set(blocked), set()
-        state = {"pointer": -1}    # every chain position <= pointer is used
-
-        def advance(n: int) -> None:
-            while n > 0:
-                i = bisect.bisect_right(blocked, state["pointer"])
-                gap = blocked[i] - state["pointer"] - 1 if i < len(blocked) else n
-                if n <= gap:
-                    state["pointer"] += n
-                    return
-                n -= gap
-                state["pointer"] = blocked[i]
-
-        def used(s: str) -> bool:
-            p = position(s)
-            if p is not None:
-                return p <= state["pointer"] or p in blocked_set
-            return s in taken_set or s in assigned
-
-        ordered = others.sort_values("_gp", kind="stable")
-        last: dict[str, str] = {}
-        slugs, escaped, hot_done = [], False, 0
-        for i, (base, gp) in enumerate(zip(ordered["base"].tolist(), ordered["_gp"].tolist())):
-            hot_before = int(gp) - i
-            advance(hot_before - hot_done)
-            hot_done = hot_before
-            cand = last.get(base, base)
-            while used(cand):
-                cand = successor_py(cand)
-                if chain_key_py(cand, level) != key:
-                    escaped = True
-            p = position(cand)
-            if p is not None:
-                bisect.insort(blocked, p)
-                blocked_set.add(p)
-            else:
-                assigned.add(cand)
-            last[base] = cand
-            slugs.append(cand)
-        return pd.DataFrame({"_row": ordered["_row"].astype(str).tolist(),
-                             "base": ordered["base"].tolist(), "slug": slugs,
-                             "escaped": [escaped] * len(slugs), "_k": [key] * len(slugs)})
-    return walk
+    return walked.unionByName(_settle_single_names(busy, blocked))
+
+
+def _walk_beside_hot(others: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
+    if others.empty:
+        return _walked(others, [], [])
+    hot = others["_hb"].iloc[0]
+    own = {others["_k"].iloc[0], *taken["member"].dropna()}
+    on_chain = re.compile(re.escape(hot) + r"-([1-9][0-9]*)\Z")
+
+    def position(s: str):
+        if s == hot:
+            return 0
+        m = on_chain.match(s)
+        return int(m.group(1)) if m else None
+
+    taken_set = set(taken["slug"].dropna())
+    blocked = sorted({p for p in map(position, taken_set) if p is not None})
+    blocked_set, assigned = set(blocked), set()
+    pointer = -1    # every chain position up to here is used
+
+    def advanced(at: int, n: int) -> int:
+        while n > 0:
+            i = bisect.bisect_right(blocked, at)
+            gap = blocked[i] - at - 1 if i < len(blocked) else n
+            if n <= gap:
+                return at + n
+            n -= gap
+            at = blocked[i]
+        return at
+
+    def used(s: str) -> bool:
+        p = position(s)
+        if p is not None:
+            return p <= pointer or p in blocked_set
+        return s in taken_set or s in assigned
+
+    ordered = others.sort_values("_gp", kind="stable")
+    last: dict[str, str] = {}
+    slugs, entered, hot_done = [], [], 0
+    for i, (base, gp) in enumerate(zip(ordered["base"].tolist(), ordered["_gp"].tolist())):
+        hot_before = int(gp) - i
+        pointer = advanced(pointer, hot_before - hot_done)
+        hot_done = hot_before
+        cand, foreign = last.get(base, base), set()
+        while used(cand):
+            cand = successor_py(cand)
+            foreign |= {chain_key_py(cand)} - own
+        p = position(cand)
+        if p is not None:
+            bisect.insort(blocked, p)
+            blocked_set.add(p)
+        else:
+            assigned.add(cand)
+        last[base] = cand
+        slugs.append(cand)
+        entered.append(sorted(foreign))
+    return _walked(ordered, slugs, entered)
 
 
 def _chain_slug(base, pos) -> Column:
@@ -308,7 +305,7 @@ def _chain_slug(base, pos) -> Column:
     return F.when(pos == 0, base).otherwise(F.concat(base, F.lit("-"), pos.cast("string")))
 
 
-def _settle_single_names(r: DataFrame, taken: DataFrame, with_key: bool = False) -> DataFrame:
+def _settle_single_names(r: DataFrame, taken: DataFrame) -> DataFrame:
     """Closed-form walk of groups holding one name ``b`` (rows with _k, base,
     _ord, _n, _p): the i-th arrival (0-based, in _ord order) gets the i-th
     position of b's chain whose slug is not taken."""
@@ -327,8 +324,7 @@ def _settle_single_names(r: DataFrame, taken: DataFrame, with_key: bool = False)
     free_rank = _rank_in_group(free.select("_k", "slug", "_pos"), ["_k", "_pos"], "_i")
     arrivals = _rank_in_group(r.select("_row", "base", "_k", "_ord"), ["_k", "_ord", "_row"], "_i")
     out = arrivals.join(free_rank.select("_k", "_i", "slug"), ["_k", "_i"])
-    keep = ["_row", "base", "slug", F.lit(False).alias("escaped")] + (["_k"] if with_key else [])
-    return out.select(*keep)
+    return out.select("_row", "base", "slug", "_k", F.array().cast("array<string>").alias("entered"))
 
 
 def _rank_in_group(df: DataFrame, order: list[str], out_col: str) -> DataFrame:

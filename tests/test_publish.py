@@ -161,13 +161,35 @@ def test_publish_rows(spark, odd):
 
 def test_slugs_in_other_scripts_are_settled_apart(spark):
     slugs = ["кафе", "кафе-2", "茶室", "茶室-14", "acme", "acme-7"]
-    keys = [S.chain_key_py(s, 30) for s in slugs]
+    keys = [S.chain_key_py(s) for s in slugs]
     assert keys == ["кафе", "кафе", "茶室", "茶室", "acme", "acme"]
     df = spark.createDataFrame([(s,) for s in slugs], "slug string")
-    assert {r.slug: r.k for r in df.select("slug", S.chain_key("slug", 30).alias("k")).collect()} \
+    assert {r.slug: r.k for r in df.select("slug", S.chain_key("slug").alias("k")).collect()} \
         == dict(zip(slugs, keys))
     new = spark.createDataFrame([(str(k), s) for k, s in enumerate(
         ["кафе", "кафе", "茶室", "кафе"])], "_id string, base string")
     taken = spark.createDataFrame([("кафе-1",), ("茶室",)], "slug string")
     got = {r._id: r.slug for r in S.assign_slugs(new, taken, "_id", "base", "_id").collect()}
     assert got == {"0": "кафе", "1": "кафе-2", "2": "茶室-1", "3": "кафе-3"}
+
+
+def test_a_slug_that_loses_its_letters_meets_only_its_own_chain(spark, monkeypatch):
+    odd_slug = "abcd" + "9" * 26
+    bases = [f"shop{c}{d}" for c in "abcdefghij" for d in "klmnopqrst"]
+    bases += ["abc", "ab", odd_slug, odd_slug, odd_slug]
+    taken = ["abc" + "1" + "0" * 26]
+    settled = []
+    settle = S._settle
+
+    def counted(rows, *rest):
+        settled.append(rows.count())
+        return settle(rows, *rest)
+
+    monkeypatch.setattr(S, "_settle", counted)
+    new = spark.createDataFrame([(f"{i:04}", b) for i, b in enumerate(bases)],
+                                "_id string, base string")
+    got = {r._id: r.slug for r in S.assign_slugs(
+        new, spark.createDataFrame([(t,) for t in taken], "slug string"),
+        "_id", "base", "_id").collect()}
+    assert [got[f"{i:04}"] for i in range(len(bases))] == _sequential(bases, taken)
+    assert settled[0] == len(bases) and max(settled[1:]) <= 5
