@@ -3,7 +3,7 @@
 A new business takes its base slug; while that is taken (by a stored table or
 by a business earlier in the run) it steps to the successor slug. The walk is
 sequential by definition, but most successor steps change digits and hyphens
-only, so a walk mostly keeps its *chain key*: the slug without digits and hyphens.
+only, so a walk mostly keeps its *chain key*: the first letters of the slug.
 Rows are therefore grouped by chain key and each group is settled on its own, with
 the taken slugs of that key only:
 
@@ -53,6 +53,8 @@ POSITION_BLOCK = 4096
 # Arrivals of one name from which its group stops being walked whole in one
 # task: the name is settled in closed form (alone or beside the others).
 HOT_MIN_ARRIVALS = 10_000
+# Characters of a chain key: few enough that cutting a long slug for its suffix keeps the key.
+KEY_LETTERS = 20
 _SETTLED = "_row string, base string, slug string, _k string, entered array<string>"
 
 
@@ -105,11 +107,11 @@ def successor_py(slug: str) -> str:
 
 
 def chain_key_py(slug: str) -> str:
-    return re.sub("[0-9-]", "", slug)
+    return re.sub("[0-9-]", "", slug)[:KEY_LETTERS]
 
 
 def chain_key(c) -> Column:
-    return F.regexp_replace(_col(c), "[0-9-]", "")
+    return F.substring(F.regexp_replace(_col(c), "[0-9-]", ""), 1, KEY_LETTERS)
 
 
 def _walked(rows: pd.DataFrame, slugs: list[str], entered: list[list[str]]) -> pd.DataFrame:
