@@ -38,6 +38,9 @@ GROUP_CONTEXTS = 10
 #: Bytes of context that one task ranks at a time.
 GROUP_BYTES = 1 << 20
 
+#: A join key that holds more than one in this many rows is spread over several tasks.
+SHARES = 1000
+
 _PLACE_BITS = np.uint64(21)
 
 
@@ -97,8 +100,8 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.as_py()
             rows = [{**w, "bytes": data[w["start"]:w["start"] + w["size"]]} for w in wanted]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                [("group", pa.int64()), ("wide", pa.bool_()), ("doc_id", pa.int64()),
-                 ("row", pa.int64()), ("start", pa.int64()), ("size", pa.int64()),
+                [("group", pa.int64()), ("wide", pa.bool_()), ("anchor", pa.int64()),
+                 ("doc_id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("size", pa.int64()),
                  ("bytes", pa.binary())]))
 
 
@@ -157,17 +160,33 @@ def _match_groups(length: int, keep_first: bool):
 def _string_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, row, start, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, doc_id, row, start, data in zip(*(c.to_pylist() for c in batch.columns)):
                 part = np.frombuffer(data, np.uint8)
                 places = np.arange(len(part) - length + 1)
                 found = range_hash(prefix_sums(part, BYTE_VALUES), places, places + length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array([doc_id] * len(places), pa.int64()),
+                    [pa.array(np.full(len(places), anchor)), pa.array(found.view(np.int64)),
+                     pa.array([doc_id] * len(places), pa.int64()),
                      pa.array(np.full(len(places), row)), pa.array(places + start)],
-                    names=["string", "doc_id", "row", "start"])
+                    names=["anchor", "string", "doc_id", "row", "start"])
     return run
 
 
+def _join_counted(places: DataFrame, counted: DataFrame, key: list[str]) -> DataFrame:
+    """``places`` joined with ``counted``, which has one row and the number ``n`` of places
+    for each wanted ``key``. The places of a frequent key are dealt into equal shares,
+    each with its own copy of the key's row, so no task gets them all."""
+    total = counted.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    shares = F.ceil(F.col("n") * SHARES / total).cast("int")
+    # Fewer than SHARES keys can hold more than one in SHARES places.
+    frequent = counted.select(*key, shares.alias("_shares")).filter("_shares > 1")
+    dealt = places.join(F.broadcast(frequent), key, "left").withColumn(
+        "_share", F.coalesce(F.pmod(F.xxhash64("row", "start"), "_shares"), F.lit(0))
+        .cast("int")).drop("_shares")
+    copies = counted.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copies.drop("n"), [*key, "_share"]).drop("_share")
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     """(doc_id, row, text): ``row`` tells texts apart that share a doc_id."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -192,8 +211,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
                      "distinct-contexts")
 
     # A context found twice is repeated as a whole.
-    whole = (found.join(distinct.filter("n > 1").select("anchor", "context", "first"),
-                        ["anchor", "context"])
+    whole = (_join_counted(found, distinct.filter("n > 1"), ["anchor", "context"])
              .filter(F.lit(not keep_first) | (F.col("row") != F.col("first.row"))
                      | (F.col("start") != F.col("first.start")))
              .select("row", "start", (F.col("start") + F.col("size")).alias("stop")))
@@ -205,22 +223,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     total = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     wanted = (distinct.join(groups, "anchor").select("first.row", F.struct(
         F.pmod("anchor", F.lit(total // GROUP_BYTES + 1)).alias("group"),
-        (F.col("contexts") > GROUP_CONTEXTS).alias("wide"), "first.doc_id", "first.row",
+        (F.col("contexts") > GROUP_CONTEXTS).alias("wide"), "anchor", "first.doc_id", "first.row",
         "first.start", "first.size").alias("wanted"))
         .groupBy("row").agg(F.collect_list("wanted").alias("wanted")))
     cut = saved(texts.select("row", "text").join(wanted, "row")
                 .select("text", "wanted").mapInArrow(
-                    _cut_rows, "group long, wide boolean, doc_id long, row long, start long, "
+                    _cut_rows, "group long, wide boolean, anchor long, doc_id long, row long, start long, "
                     "size long, bytes binary"), "context-bytes")
     spans = "row long, start long, stop long"
     close = (cut.filter("NOT wide").groupBy("group")
              .applyInArrow(_match_groups(length, keep_first), spans))
-    strings = cut.filter("wide").select("doc_id", "row", "start", "bytes").mapInArrow(
-        _string_rows(length), "string long, doc_id long, row long, start long")
+    strings = cut.filter("wide").select("anchor", "doc_id", "row", "start", "bytes").mapInArrow(
+        _string_rows(length), "anchor long, string long, doc_id long, row long, start long")
     order = F.struct("doc_id", "row", "start")
     counts = [F.count("*").alias("n"), *([F.min(order).alias("first")] if keep_first else [])]
-    twice = saved(strings.groupBy("string").agg(*counts).filter("n > 1").drop("n"), "strings")
-    wide = strings.join(twice, "string")
+    twice = saved(strings.groupBy("anchor", "string").agg(*counts).filter("n > 1"), "strings")
+    wide = _join_counted(strings, twice, ["anchor", "string"])
     if keep_first:
         wide = wide.filter(order != F.col("first"))
     wide = wide.select("row", "start", (F.col("start") + length).alias("stop"))
