@@ -19,6 +19,7 @@ plain aggregation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ GROUP_CONTEXTS = 10
 #: Bytes of context that one task ranks at a time.
 GROUP_BYTES = 1 << 20
 
+#: Rows from which a task hands on what it has found.
+BATCH_ROWS = 1 << 16
 #: A join key that holds more than one in this many rows is spread over several tasks.
 SHARES = 1000
 
@@ -79,17 +82,30 @@ def _anchor_rows(length: int):
     return run
 
 
+def _rows_of(batch: pa.RecordBatch, keep: list[str], names: list[str],
+             parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Record batches of the arrays in ``parts``, many small parts in one batch. The first
+    array of a part numbers rows of ``batch``, whose columns ``keep`` come first."""
+    held, rows = [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            held.append(part)
+            rows += len(part[0])
+        if held and (part is None or rows >= BATCH_ROWS):
+            of, *values = (np.concatenate(column) for column in zip(*held))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(of)) for c in keep), *map(pa.array, values)],
+                names=[*keep, *names])
+            held, rows = [], 0
+
+
 def _context_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            for doc_id, row, text in zip(ids, batch.column(1).to_pylist(), batch.column(2)):
-                for anchor, context, start, size in anchors(text.as_py() or b"", length):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)),
-                         pa.array([doc_id] * len(start), pa.int64()),
-                         pa.array(np.full(len(start), row)), pa.array(start), pa.array(size)],
-                        names=["anchor", "context", "doc_id", "row", "start", "size"])
+            yield from _rows_of(batch, ["doc_id", "row"], ["anchor", "context", "start", "size"], (
+                (np.full(len(start), i), anchor.view(np.int64), context.view(np.int64), start, size)
+                for i, text in enumerate(batch.column("text"))
+                for anchor, context, start, size in anchors(text.as_py() or b"", length)))
     return run
 
 
@@ -101,8 +117,8 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [{**w, "bytes": data[w["start"]:w["start"] + w["size"]]} for w in wanted]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("group", pa.int64()), ("wide", pa.bool_()), ("anchor", pa.int64()),
-                 ("doc_id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("size", pa.int64()),
-                 ("bytes", pa.binary())]))
+                 ("doc_id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()),
+                 ("size", pa.int64()), ("bytes", pa.binary())]))
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -157,18 +173,21 @@ def _match_groups(length: int, keep_first: bool):
     return run
 
 
+def _strings(data: bytes, length: int) -> np.ndarray:
+    """The hash of each string of ``length`` bytes."""
+    places = np.arange(len(data) - length + 1)
+    sums = prefix_sums(np.frombuffer(data, np.uint8), BYTE_VALUES)
+    return range_hash(sums, places, places + length).view(np.int64)
+
+
 def _string_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, doc_id, row, start, data in zip(*(c.to_pylist() for c in batch.columns)):
-                part = np.frombuffer(data, np.uint8)
-                places = np.arange(len(part) - length + 1)
-                found = range_hash(prefix_sums(part, BYTE_VALUES), places, places + length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(places), anchor)), pa.array(found.view(np.int64)),
-                     pa.array([doc_id] * len(places), pa.int64()),
-                     pa.array(np.full(len(places), row)), pa.array(places + start)],
-                    names=["anchor", "string", "doc_id", "row", "start"])
+            found = ((i, start, _strings(data.as_py(), length)) for i, (start, data) in enumerate(
+                zip(batch.column("start").to_pylist(), batch.column("bytes"))))
+            yield from _rows_of(batch, ["anchor", "doc_id", "row"], ["string", "start"], (
+                (np.full(len(strings), i), strings, np.arange(start, start + len(strings)))
+                for i, start, strings in found))
     return run
 
 
@@ -203,7 +222,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     repeated = saved(texts.select("text").mapInArrow(_anchor_rows(length), "anchor long, n long")
                      .groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
                      .select("anchor"), "anchors")
-    places = "anchor long, context long, doc_id long, row long, start long, size long"
+    places = "doc_id long, row long, anchor long, context long, start long, size long"
     found = saved(texts.mapInArrow(_context_rows(length), places)
                   .join(repeated, "anchor", "left_semi"), "contexts")
     first = F.min(F.struct("doc_id", "row", "start", "size")).alias("first")
@@ -234,7 +253,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     close = (cut.filter("NOT wide").groupBy("group")
              .applyInArrow(_match_groups(length, keep_first), spans))
     strings = cut.filter("wide").select("anchor", "doc_id", "row", "start", "bytes").mapInArrow(
-        _string_rows(length), "anchor long, string long, doc_id long, row long, start long")
+        _string_rows(length), "anchor long, doc_id long, row long, string long, start long")
     order = F.struct("doc_id", "row", "start")
     counts = [F.count("*").alias("n"), *([F.min(order).alias("first")] if keep_first else [])]
     twice = saved(strings.groupBy("anchor", "string").agg(*counts).filter("n > 1"), "strings")
