@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import types as T
+
 from listwright.functions import html as H
 from listwright.operators import extract as X
 
@@ -169,3 +172,23 @@ def test_deep_and_broken_pages_do_not_raise():
         X.listing_cards(root, "https://www.bureau.example/search?x=1")
         X.body_text(root, "https://site.example/")
         X.crawl_edges(root, "https://site.example/")
+
+
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
+    when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    batch = pa.RecordBatch.from_pylist([
+        {"page_id": k, "url": f"https://a.example/{k}", "fetched_at": when,
+         "html": None if k == 3 else f"<body>Page {k}</body>"} for k in range(500)])
+    parsed = []
+
+    def per_page(root, rec):
+        parsed.append(rec["url"])
+        return [{"pro_text": X.body_text(root, rec["url"])}] * (len(parsed) % 3)
+
+    parts = X.extracted_rows(iter([batch]), per_page, [T.StructField("pro_text", T.StringType())])
+    first = next(parts)
+    assert len(parsed) == X.PAGES_AT_ONCE < 50
+    rows = [r for part in [first, *parts] for r in part.to_pylist()]
+    assert rows == [{"page_id": k, "url": f"https://a.example/{k}", "fetched_at": when,
+                     "pro_text": "" if k == 3 else f"page {k}"}
+                    for k in range(500) for _ in range((k + 1) % 3)]
