@@ -160,6 +160,13 @@ def test_extract_through_spark(spark):
     assert cards.count() == 2 and rejects.count() == 2
 
 
+def test_a_repeated_link_is_one_edge(spark):
+    html = "<body>" + "<a href='/b'>b</a><a href='/b#part'>b</a>" * 1000 + "<a href='/c'>c</a>"
+    pages = spark.createDataFrame([(1, "https://a.example/", "site", dt.datetime(2024, 1, 1), 200, html)],
+                                  X.schemas.CRAWL_PAGES)
+    assert [r.target for r in X.extract_edges(pages).collect()] == ["https://a.example/b", "https://a.example/c"]
+
+
 def test_deep_and_broken_pages_do_not_raise():
     # made-up pathological pages: very deep nesting, truncation, stray tags
     deep = "<html><body>" + "<div>" * 50_000 + "x" + "</div>" * 10 + "<p><b>cut"
