@@ -68,9 +68,9 @@ def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets in them) of consecutive groups of rows.
-    A null text is empty."""
+def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets in them) of consecutive groups of rows with up to
+    ``size`` bytes, or one longer row. A null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return
@@ -79,7 +79,7 @@ def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     raw = np.frombuffer(data, np.uint8) if data is not None and at[-1] else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield first, raw[at[first]:at[last]], at[first:last + 1] - at[first]
         first = last
 

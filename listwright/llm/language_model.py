@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listwright.llm.hashing import byte_slices
+from listwright.llm.hashing import byte_slices, constants
 from listwright.llm.text import split_words
 from listwright.session import saved, ship_package
 from listwright.sources.tables import table_path
@@ -40,6 +40,8 @@ BLOCK_BYTES = 5 << 22
 PART_ROWS = 1000
 #: Texts that are sorted by block at a time.
 PACKED_ROWS = 4000
+#: Bytes whose costs are looked up at a time; their arrays fit a processor's cache.
+SCORED_BYTES = 1 << 17
 #: Slices of a block whose counts are held apart before they are merged.
 MERGED_SLICES = 8
 
@@ -61,57 +63,71 @@ def _context(grams: np.ndarray, length: int) -> np.ndarray:
 def text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(gram of every byte and text end, grams before each text). A text begins as if
     after zero bytes."""
-    lengths, n = np.diff(offsets), len(offsets) - 1
-    begins = offsets[:-1] + CONTEXT + (CONTEXT + 1) * np.arange(n)
-    spaced = np.zeros(len(data) + (CONTEXT + 1) * n, np.int64)
-    spaced[np.arange(len(data)) + np.repeat(begins - offsets[:-1], lengths)] = data
-    spaced[begins + lengths] = END
-    grams = spaced[CONTEXT:].copy()
-    for back in range(1, CONTEXT + 1):
-        grams |= spaced[CONTEXT - back:len(spaced) - back] << (
-            _SYMBOL_BITS + 8 * (CONTEXT - back))
-    real = np.ones(len(grams), bool)
-    real[((begins[1:] - 2 * CONTEXT)[:, None] + np.arange(CONTEXT)).ravel()] = False
-    return grams[real], offsets + np.arange(n + 1)
-
-
-def _counted(grams: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct grams, and how many of each are ``used``."""
-    # Sorting numbers with the flag in their last bit is far faster than sorting places.
-    rows = np.sort(grams << 1 | used)
-    first = np.flatnonzero(np.diff(rows >> 1, prepend=-1))
-    return rows[first] >> 1, np.add.reduceat(rows & 1, first)
+    at = offsets + np.arange(len(offsets))
+    ends = at[1:] - 1
+    # A zero byte stands for each end. Eight bytes read as one number are a context and its symbol.
+    inner = np.ones(at[-1], bool)
+    inner[ends] = False
+    spaced = np.zeros(at[-1] + 8, np.uint8)
+    spaced[CONTEXT:at[-1] + CONTEXT][inner] = data
+    windows = np.ndarray(at[-1], "<i8", spaced, strides=(1,)).astype(np.int64)
+    grams = windows & ((1 << 8 * CONTEXT) - 1)
+    grams <<= _SYMBOL_BITS
+    windows >>= 8 * CONTEXT
+    windows &= 255
+    grams |= windows
+    grams[ends] |= END
+    for known in range(CONTEXT):
+        early = at[:-1] + known
+        grams[early[early <= ends]] &= ~(((1 << 8 * (CONTEXT - known)) - 1) << _SYMBOL_BITS)
+    return grams, at
+
+
+def _first_places(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct one of the sorted ``keys`` comes first."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct grams and their counts."""
+    rows = np.sort(grams)
+    first = _first_places(rows)
+    return rows[first], np.diff(first, append=len(rows))
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The counts of several parts in one."""
     keys, counts = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(keys)
-    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order][first], np.add.reduceat(counts[order], first)
+    keys, counts = keys[order], counts[order]
+    del order
+    first = _first_places(keys)
+    return keys[first], np.add.reduceat(counts, first)
 
 
 class _Costs:
-    """What each gram costs. Most are found at a place that their hash gives; those that
-    share a place with another by binary search."""
-
-    def __init__(self, grams: np.ndarray, costs: np.ndarray):
-        self.grams, self.costs = grams, costs
-        self.shift = np.uint64(63 - len(grams).bit_length())
-        self.held = np.full(1 << (64 - int(self.shift)), -1)
-        self.value = np.zeros(len(self.held))
+    """What each gram costs. A gram and its cost lie at a place that the gram's hash gives;
+    those that find their place taken lie in a smaller table of the same kind."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray, level: int = 0):
+        self.factor = constants(1, level)[0]
+        self.shift = np.uint64(64 - len(grams).bit_length())
+        self.table = np.full((1 << (64 - int(self.shift)), 2), -1)
         places = self._places(grams)
-        self.held[places] = grams
-        own = self.held[places] == grams
-        self.value[places[own]] = costs[own]
+        self.table[places, 0] = grams
+        own = self.table[places, 0] == grams
+        self.table[places[own], 1] = costs[own].view(np.int64)
+        self.rest = None if own.all() else _Costs(grams[~own], costs[~own], level + 1)
 
     def _places(self, grams: np.ndarray) -> np.ndarray:
-        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+        return ((grams.view(np.uint64) * self.factor) >> self.shift).view(np.int64)
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        places = self._places(grams)
-        out, missed = self.value[places], np.flatnonzero(self.held[places] != grams)
-        out[missed] = self.costs[np.searchsorted(self.grams, grams[missed])]
+        found = self.table.take(self._places(grams), axis=0)
+        out = found[:, 1].copy().view(np.float64)
+        if self.rest is not None:
+            missed = np.flatnonzero(found[:, 0] != grams)
+            out[missed] = self.rest.of(grams[missed])
         return out
 
 
@@ -154,20 +170,22 @@ def _block_terms(table: pa.Table) -> pa.Table:
     for part, texts in _parts(table):
         trained = ~part["held_out"].to_numpy(zero_copy_only=False)
         n_trained += int(trained.sum())
-        for first, data, offsets in byte_slices(texts):
-            found, at = text_grams(data, offsets)
-            used = trained[first:first + len(offsets) - 1]
-            grams.append(_counted(found, np.repeat(used, np.diff(at)).astype(np.int64)))
-            if len(grams) == MERGED_SLICES:
-                grams = [_merged(grams)]
+        for used in (True, False):
+            for _, data, offsets in byte_slices(texts.filter(pa.array(trained == used))):
+                keys, counts = _counted(text_grams(data, offsets)[0])
+                grams.append((keys, counts * used))
+                if len(grams) == MERGED_SLICES:
+                    grams = [_merged(grams)]
         found, at = split_words(texts)
         found = found.dictionary_encode()
         used = np.bincount(found.indices.to_numpy(), np.repeat(trained, np.diff(at)),
                            len(found.dictionary)).astype(np.int64)
         words.append(pa.table({"word": found.dictionary, "n": used}))
+        del part, texts, found
     words.append(pa.table({"word": [_END_WORD], "n": [n_trained]}))
-    counted = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
     keys, counts = _merged(grams)
+    del grams
+    counted = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
     return pa.concat_tables([
         pa.table({"gram": keys, "word": pa.nulls(len(keys), pa.string()), "n": counts}),
         pa.table({"gram": pa.nulls(len(counted), pa.int64()), "word": counted["word"],
@@ -230,23 +248,32 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _score_rows(total: int, different: int):
     def run(texts: pa.Table, terms: pa.Table) -> pa.Table:
         """Sums of what the grams and words of each text cost."""
-        grams = terms.filter(pc.is_valid(terms["gram"])).select(["gram", "cost"]).sort_by("gram")
+        grams = terms.filter(pc.is_valid(terms["gram"])).select(["gram", "cost"])
         costs = _Costs(grams["gram"].to_numpy(), grams["cost"].to_numpy())
         words = terms.filter(pc.is_valid(terms["word"])).select(["word", "n"]).combine_chunks()
-        n = words["n"].to_numpy()
-        unigram, known = np.log10((n + 0.5) / (total + 0.5 * (different + 1))), (n > 0).astype(int)
-        out = []
+        del grams, terms
+        parts = []
         for part, lowered in _parts(texts):
             scores = [_sums(costs.of(found), at) for found, at in (
-                text_grams(data, offsets) for _, data, offsets in byte_slices(lowered))]
+                text_grams(data, offsets) for _, data, offsets in byte_slices(lowered, SCORED_BYTES))]
             found, at = split_words(lowered)
-            where = pc.index_in(found, words["word"]).to_numpy()
-            end = pc.index_in(pa.scalar(_END_WORD), words["word"]).as_py()
+            parts.append((part.select(["doc_id", "held_out"]), np.concatenate(scores), found.dictionary_encode(), at))
+            del part, lowered, found
+        del costs
+        pa.default_memory_pool().release_unused()
+        # One search for the words of all parts, as each begins by hashing the block's words.
+        where = pc.index_in(pa.chunked_array([found.dictionary for _, _, found, _ in parts]), words["word"]).to_numpy()
+        end = pc.index_in(pa.scalar(_END_WORD), words["word"]).as_py()
+        n = words["n"].to_numpy()
+        unigram, known = np.log10((n + 0.5) / (total + 0.5 * (different + 1))), (n > 0).astype(int)
+        out, first = [], 0
+        for part, scores, found, at in parts:
+            own = where[first:first + len(found.dictionary)][found.indices.to_numpy()]
+            first += len(found.dictionary)
             out.append(pa.table({
                 "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": np.diff(at) + 1,
-                "n_known": _sums(known[where], at) + known[end],
-                "base_score": _sums(unigram[where], at) + unigram[end],
-                "score": np.concatenate(scores)}))
+                "n_known": _sums(known[own], at) + known[end],
+                "base_score": _sums(unigram[own], at) + unigram[end], "score": scores}))
         return pa.concat_tables(out)
     return run
 

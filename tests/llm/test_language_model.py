@@ -4,6 +4,9 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +96,27 @@ def test_held_out_prose_is_likelier_than_shuffled_prose(spark, sf001):
         | (F.col("doc_id") < 0)).collect()}
     pairs = [(got[-k - 1], score) for k, score in got.items() if -k - 1 in got and k >= 0 and score < -100]
     assert sum(backwards < score for backwards, score in pairs) > 0.95 * len(pairs)
+
+
+def test_words_of_a_block_are_searched_once(monkeypatch):
+    monkeypatch.setattr(language_model, "PART_ROWS", 2)
+    texts = ["one two", "two  three", "", "one one four"] * 5
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(20), "held_out": [k % 2 == 1 for k in range(20)],
+                                       "text": texts, "block": [0] * 20})
+    block = pa.Table.from_batches(language_model._packed_rows(iter([rows])))
+    terms = language_model._block_terms(block)
+    searched = []
+    search = pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda values, among: searched.append(values) or search(values, among))
+    got = language_model._score_rows(40, 5)(block, terms.append_column("cost", pa.array([-1.0] * len(terms))))
+    assert len([v for v in searched if not isinstance(v, pa.Scalar)]) == 1
+    # Texts of odd numbers are held out, so "three" and "four" are unknown.
+    assert got["n_known"].to_pylist() == [3, 2, 1, 3] * 5
+    assert got["score"].to_pylist() == [-len(t) - 1 for t in texts]
+
+
+def test_every_gram_finds_its_cost():
+    grams = np.random.default_rng(3).permutation(1 << 20)[:100_000] ** 2
+    costs = language_model._Costs(grams, grams / 8)
+    assert costs.rest is not None
+    assert (costs.of(grams[::-1]) == grams[::-1] / 8).all()
