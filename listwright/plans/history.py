profile_history: items are shuffled once, not six times

Symptom: profile_history shuffled 164 MB, written and read, over 150000 crawl items (0.01 GB).
Evidence: Every profile's items were cut into days, so items, day summaries, starting values and changes each went through a wide shuffle of their own, although nearly all profiles have a few items only.
Fix: Items are dealt out by profile once and followed there in order. Only profiles with over 1000 items (the 10000 busiest at most) are still cut into days, so a busy one never lands in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 385 s, shuffle 1.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 315 -> 105 MB; at 6 GB of input CPU 1750 -> 1126 s, shuffle 10.31 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 1.28 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 428 -> 470 MB; with hot keys, at 1 GB of input CPU 659 -> 454 s, shuffle 1.76 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.21 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 315 -> 105 MB.

@@ -1,8 +1,9 @@
 """How business profiles changed over time, from the crawl item flow.
 
-A profile's state after an item depends on all items before it. So that a profile that
-is crawled all the time isn't followed in one task, its items are cut into days: each day
-starts from what the days before left, which takes one row for each day to find out.
+A profile's state after an item depends on all items before it, so the items of a profile
+are brought together and followed in order. So that a profile that is crawled all the time
+isn't followed in one task, its items are cut into days: each day starts from what the days
+before left, which takes one row for each day to find out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ _TEXTS = [f for f in schemas.PATCH_FIELDS
           if schemas.PRO_PATCHES[f].dataType.simpleString() == "string"]
 FIELDS = _TEXTS + [f for f in schemas.PATCH_FIELDS if f not in _TEXTS]
 
+#: Profiles with more than BUSY_ITEMS items are followed day by day, but only the BUSY_URLS
+#: busiest, so their list stays small. Any other profile has at most BUSY_ITEMS items or a
+#: BUSY_URLS-th of all.
+BUSY_ITEMS, BUSY_URLS = 1_000, 10_000
+
 
 def profile_history(patches: DataFrame) -> DataFrame:
     """One row per profile and span of time in which its values stayed the same.
@@ -27,10 +33,49 @@ def profile_history(patches: DataFrame) -> DataFrame:
     items with the same time the larger ``patch_id`` comes last. ``valid_to`` is NULL in
     the row that still holds. Items without a URL take no part."""
     # A held value is wrapped in a struct, which tells a held NULL from a field not held.
-    steps = saved(patches.filter("bbb_url IS NOT NULL").groupBy("bbb_url", "emitted_at").agg(*[
-        F.expr(f"max_by(named_struct('v', `{f}`), CASE WHEN {held_sql(patches, f)} "
-               f"THEN patch_id END)").alias(f) for f in FIELDS])
-        .withColumn("_day", F.to_date("emitted_at")), "steps")
+    # An item without a time sets nothing.
+    items = patches.filter("bbb_url IS NOT NULL").select("bbb_url", "emitted_at", "patch_id", *[
+        F.expr(f"CASE WHEN emitted_at IS NOT NULL AND {held_sql(patches, f)} "
+               f"THEN named_struct('v', `{f}`) END").alias(f) for f in FIELDS])
+    busy = _busy_urls(items)
+    if busy.isEmpty():
+        return _in_one_pass(items)
+    return _in_one_pass(items.join(F.broadcast(busy), "bbb_url", "left_anti")).unionByName(
+        _day_by_day(items.join(F.broadcast(busy), "bbb_url", "left_semi")))
+
+
+def _busy_urls(items: DataFrame) -> DataFrame:
+    """URLs of the profiles to follow day by day."""
+    counts = items.groupBy("bbb_url").count().filter(F.col("count") > BUSY_ITEMS)
+    return saved(counts.orderBy(F.desc("count"), "bbb_url").limit(BUSY_URLS).select("bbb_url"),
+                 "busy")
+
+
+def _steps(items: DataFrame) -> DataFrame:
+    """What the items of each URL and time set together."""
+    return items.groupBy("bbb_url", "emitted_at").agg(*[
+        F.expr(f"max_by(`{f}`, CASE WHEN `{f}` IS NOT NULL THEN patch_id END)").alias(f)
+        for f in FIELDS])
+
+
+def _in_one_pass(items: DataFrame) -> DataFrame:
+    """History of profiles with few items each. The items are dealt out by URL once, and
+    all that follows keeps to that layout."""
+    in_order = Window.partitionBy("bbb_url").orderBy("emitted_at")
+    states = _steps(items.repartition("bbb_url")).select("bbb_url", "emitted_at", F.struct(*[
+        F.last(f, True).over(in_order)["v"].alias(f) for f in FIELDS]).alias("_state"))
+    first = F.row_number().over(in_order) == 1
+    changes = states.withColumn(
+        "_new", first | ~F.col("_state").eqNullSafe(F.lag("_state").over(in_order))).filter("_new")
+    return changes.select(
+        "bbb_url", F.col("emitted_at").alias("valid_from"),
+        F.lead("emitted_at").over(in_order).alias("valid_to"), "_state.*"
+    ).filter("valid_from IS NOT NULL")
+
+
+def _day_by_day(items: DataFrame) -> DataFrame:
+    """History of profiles with many items each, spread over tasks by day."""
+    steps = saved(_steps(items).withColumn("_day", F.to_date("emitted_at")), "steps")
     days = steps.groupBy("bbb_url", "_day").agg(*[
         F.expr(f"max_by(`{f}`, CASE WHEN `{f}` IS NOT NULL THEN emitted_at END)").alias(f)
         for f in FIELDS])
