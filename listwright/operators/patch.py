@@ -4,9 +4,9 @@ An item (patch) holds only some fields: ``present_fields`` names them, and a
 held string value equal to 'None' counts as not held. Per key and field the
 held value of the latest patch wins (``emitted_at``, then larger
 ``patch_id``); a held NULL does overwrite. Folding is one grouped aggregate
-with one ``max_by`` per field, so it combines map-side and a hot key costs
-one row per map task in the shuffle. Re-delivered copies of a patch are
-identical rows and cannot change a ``max_by`` winner.
+with one ``max`` per field, over structs that begin with the time and id, so
+it combines map-side and a hot key costs one row per map task in the shuffle.
+Re-delivered copies of a patch are identical rows and cannot change a winner.
 """
 
 from __future__ import annotations
@@ -42,13 +42,12 @@ def held_sql(patches: DataFrame, field: str) -> str:
 
 def fold_patches(patches: DataFrame, key: str = "bbb_url",
                  fields: list[str] | None = None) -> DataFrame:
-    """One row per key: for each field a struct (v, at, pid) of the winning
+    """One row per key: for each field a struct (at, pid, v) of the winning
     held value, or NULL when no patch holds the field."""
     fields = fields or schemas.PATCH_FIELDS
     p = patches.filter(F.col(key).isNotNull())
-    aggs = [F.expr(f"max_by(named_struct('v', `{f}`, 'at', emitted_at, 'pid', patch_id), "
-                   f"CASE WHEN {held_sql(p, f)} THEN named_struct('at', emitted_at, "
-                   f"'pid', patch_id) END)").alias(f) for f in fields]
+    aggs = [F.expr(f"max(CASE WHEN {held_sql(p, f)} THEN named_struct('at', emitted_at, "
+                   f"'pid', patch_id, 'v', `{f}`) END)").alias(f) for f in fields]
     return p.groupBy(key).agg(*aggs)
 
 
@@ -64,8 +63,9 @@ def _apply(target: DataFrame, winners: DataFrame, key: str, fields: list[str],
            only: str | None = None):
     """Target joined to the winners; new values plus per-field audit cells.
     Expressions are SQL strings so the plan is cheap to build."""
-    w = winners.select(F.col(key).alias("_wkey"), F.lit(True).alias("_hit"),
-                       *[F.col(f).alias(f"_w_{f}") for f in fields])
+    w = winners.select(F.col(key).alias("_wkey"), F.lit(True).alias("_hit"), *[
+        F.expr(f"CASE WHEN `{f}` IS NOT NULL THEN named_struct('v', `{f}`.v) END").alias(f"_w_{f}")
+        for f in fields])
     j = target.join(w, target[key] == w["_wkey"], "left")
     take = {f: f"(_w_{f} IS NOT NULL" + (f" AND {only})" if only else ")") for f in fields}
     exprs = []

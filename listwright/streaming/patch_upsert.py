@@ -8,6 +8,10 @@ winners of the URLs it touched and applies them to the previous batch's pros
 snapshot: untouched URLs already carry their winners, so the result equals
 patching the original pros with every item so far. Every batch writes a new
 pros snapshot named by its batch id.
+
+The state keeps the winners as ``fold_patches`` lays them out. Spark refuses to
+continue a state folder with another layout, left by an earlier version. Start
+again in a new folder then: all items are read anew and give the same snapshot.
 """
 
 from __future__ import annotations

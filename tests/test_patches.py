@@ -1,10 +1,14 @@
 import datetime as dt
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from listwright import schemas
+from listwright.operators.patch import fold_patches
 from listwright.plans import patches as q
+from listwright.sources.tables import read_table
 from oracle import assert_same
 
 CASES = [
@@ -64,6 +68,25 @@ def test_apply_semantics(small):
     assert not any(i == "c" for i, _ in audit)
 
 
+def test_items_without_a_time_come_first(spark):
+    pros = spark.createDataFrame([_pro("a", "u1", "A")], schemas.PROS)
+    patches = spark.createDataFrame([
+        _patch(4, 0, "u1", ["company_name", "city"], company_name="untimed", city="Ames"),
+        _patch(5, 0, "u1", ["company_name"], company_name="untimed, larger id"),
+        _patch(1, 1, "u1", ["city"], city=None)], schemas.PRO_PATCHES
+    ).withColumn("emitted_at", F.expr("CASE WHEN patch_id < 4 THEN emitted_at END"))
+    for run in (q.apply_item_patches, q.collapse_duplicate_pros):
+        row, = run(pros, patches).table.collect()
+        assert (row.company_name, row.city) == ("untimed, larger id", None)
+
+
+def test_fold_shuffles_one_value_per_field(spark, odd):
+    folded = fold_patches(read_table(spark, odd, "pro_patches"))
+    plan = spark._jvm.PythonSQLUtils.explainString(folded._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\s+Input \[(\d+)\]", plan)
+    assert shuffled == [str(1 + len(schemas.PATCH_FIELDS))]
+
+
 def test_apply_twice_is_once(small):
     pros, patches = small
     once = q.apply_item_patches(pros, patches).table
