collapse_duplicate_pros: items are read and shuffled once, not twice

Symptom: collapse_duplicate_pros shuffled 48 MB, written and read, over 150000 crawl items and 40000 documents (0.01 GB).
Evidence: To find the document that stays for each patched URL, the items were read a second time and their URLs shuffled and joined to the documents, before the folded items were joined as well.
Fix: The smallest id is taken for every URL, and the join with the folded items, which is needed anyway, tells which URLs are patched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 378 -> 282 s, shuffle 0.52 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 240 -> 138 MB; at 6 GB of input CPU 862 -> 633 s, shuffle 3.12 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.89 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 344 -> 289 s, shuffle 0.51 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 240 -> 138 MB.

@@ -111,18 +111,17 @@ def collapse_patches(target: DataFrame, patches: DataFrame, key: str = "bbb_url"
     other rows with that key; unpatched keys keep all their rows."""
     fields = [f for f in (fields or schemas.PATCH_FIELDS) if f in target.columns]
     winners = fold_patches(patches, key, fields)
-    wkeys = winners.select(key)
-    firsts = (target.join(wkeys, key, "left_semi").groupBy(key)
+    firsts = (target.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min(id_col).alias("_keep")))
-    t = target.join(firsts, key, "left")
-    is_first = F.col("_keep").isNull() | (F.col(id_col) == F.col("_keep"))
-    marked = t.select(*target.columns, is_first.alias("_first"))
-    applied = _apply(marked, winners, key, fields, only="_first")
-    table = applied.filter("_first").select(*target.columns)
-    deleted = applied.filter(~F.col("_first")).select(key, id_col)
-    unmatched = wkeys.join(target.select(key).filter(F.col(key).isNotNull()).distinct(),
-                           key, "left_anti")
-    audit = _audit(applied.filter("_first"), key, fields)
+    marked = target.join(firsts, key, "left").select(*target.columns, "_keep")
+    # Only the join with the winners tells which keys are patched.
+    stays = f"(_hit IS NULL OR _keep IS NULL OR `{id_col}` = _keep)"
+    applied = _apply(marked, winners, key, fields, only=stays)
+    table = applied.filter(stays).select(*target.columns)
+    deleted = applied.filter(f"NOT {stays}").select(key, id_col)
+    unmatched = winners.select(key).join(
+        target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    audit = _audit(applied.filter(stays), key, fields)
     return PatchResult(table, audit, unmatched, deleted)
 
 

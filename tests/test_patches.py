@@ -100,6 +100,29 @@ def test_collapse_semantics(small):
     got = {r._id: r.company_name for r in res.table.collect()}
     assert got == {"a": "late", "c": "C", "d": "D", "e": "E"}
     assert [(r.bbb_url, r._id) for r in res.deleted.collect()] == [("u1", "b")]
+    assert [r.bbb_url for r in res.unmatched.collect()] == ["u9"]
+    assert {r._id for r in res.audit.collect()} == {"a"}
+
+
+def test_collapse_keeps_duplicates_without_a_patch(spark):
+    pros = spark.createDataFrame(
+        [_pro("a", "u1", "A"), _pro("b", "u1", "B"), _pro("c", None, "C"), _pro("d", None, "D"),
+         _pro("f", "", "F"), _pro("e", "", "E")], schemas.PROS)
+    patches = spark.createDataFrame([
+        _patch(1, 1, "", ["company_name"], company_name=None),
+        _patch(2, 1, None, ["company_name"], company_name="nokey")], schemas.PRO_PATCHES)
+    res = q.collapse_duplicate_pros(pros, patches)
+    assert {r._id: r.company_name for r in res.table.collect()} == {
+        "a": "A", "b": "B", "c": "C", "d": "D", "e": None}
+    assert [(r.bbb_url, r._id) for r in res.deleted.collect()] == [("", "f")]
+    assert res.unmatched.count() == 0
+    assert q.collapse_duplicate_pros(pros, patches.limit(0)).table.count() == 6
+
+
+def test_collapse_reads_the_items_once(spark, odd):
+    plan = q.run_collapse_duplicate_pros(spark, odd)._jdf.queryExecution().executedPlan()
+    # the items, the documents, and the documents' ids and URLs
+    assert plan.toString().count("FileScan") == 3
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
